@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
+# Text the reader substitutes for an empty unquoted field (the writer's null);
+# a quoted empty field ("") stays an empty string. It never appears in files.
+_NULL_MARK = "\u0000null\u0000"
+
 # CSV options shared by reader and writer so that a round trip is lossless:
 # padding is kept, null is an empty unquoted field, "" is an empty string.
 _CSV_COMMON = {
@@ -27,8 +31,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     The header's names are ignored, so one file can be read under different
     column names. A field that does not parse as its type reads as null.
     """
-    options = dict(_CSV_COMMON, emptyValue="", enforceSchema="true", mode="PERMISSIVE",
-                   multiLine=str(multi_line).lower())
+    options = dict(_CSV_COMMON, nullValue=_NULL_MARK, emptyValue="", enforceSchema="true",
+                   mode="PERMISSIVE", multiLine=str(multi_line).lower())
     return spark.read.options(**options).schema(schema).csv(path)
 
 
