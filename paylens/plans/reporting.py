@@ -104,17 +104,23 @@ def daily_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.daily_status_totals(common.latest_transactions(spark, data_dir))
 
 
+def _remaining_tie_breakers():
+    """The other columns, so rows tied on the business keys still get a repeatable order."""
+    return [F.col(c).asc_nulls_last() for c in ("status", "transaction_time", "order_date")]
+
+
 def number_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's valid rows numbered by amount descending, then id, then newest update."""
     order = [F.col("amount").desc_nulls_last(), F.col("transaction_id").asc_nulls_last(),
-             F.col("updated_at").desc_nulls_last()]
+             F.col("updated_at").desc_nulls_last(), *_remaining_tie_breakers()]
     return ordering.number_rows(common.valid_transactions(spark, data_dir), "customer_id", order, name="rn")
 
 
 def global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows by amount descending (NaN, then +Infinity, first; null last), with positions."""
     order = [F.col("amount").desc_nulls_last(), F.col("transaction_id").asc_nulls_last(),
-             F.col("updated_at").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+             F.col("updated_at").desc_nulls_last(), F.col("customer_id").asc_nulls_last(),
+             *_remaining_tie_breakers()]
     return ordering.with_global_position(common.raw_transactions(spark, data_dir), order)
 
 

@@ -6,5 +6,6 @@ WITH valid AS (
 )
 SELECT transaction_id, customer_id, amount, status, transaction_time, updated_at, order_date, CAST(row_number() OVER (
            PARTITION BY customer_id
-           ORDER BY amount DESC NULLS LAST, transaction_id NULLS LAST, updated_at DESC NULLS LAST) AS INTEGER) AS rn
+           ORDER BY amount DESC NULLS LAST, transaction_id NULLS LAST, updated_at DESC NULLS LAST,
+                    status NULLS LAST, transaction_time NULLS LAST, order_date NULLS LAST) AS INTEGER) AS rn
 FROM valid
