@@ -59,3 +59,36 @@ def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file
         *df.columns, (F.col("_offset") + F.col("_idx") - F.col("_first_idx")).alias("_n"))
     chunk = F.floor(F.col("_n") / F.lit(max_rows_per_file))
     return numbered.repartition(*keys, chunk).drop("_n")
+
+
+# Folder sizes are broadcast to place rows; a partitioned write with more
+# folders than this is a layout error, not something to spread.
+MAX_OUTPUT_FOLDERS = 100_000
+
+
+def spread_for_files(df: DataFrame, partition_by: list[str], target_rows_per_file: int) -> DataFrame:
+    """Lay rows out so each output folder is written as about rows/target files.
+
+    Folder sizes come from one aggregate (one row per folder, checked against
+    MAX_OUTPUT_FOLDERS before it is broadcast). A folder of n rows is split
+    over ceil(n / (0.9 * target)) hash buckets of its rows, and each bucket
+    goes to one task: a hot folder is written by many tasks, a small one by
+    one task, and no task writes a file for every folder. Cheaper than
+    balanced_for_files (no sort, no per-row index), at the price of file
+    sizes that vary by a few percent. Evaluate df once (persist it) if it is
+    expensive, since the sizes read it too.
+    """
+    sizes = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_folder_rows"))
+    n_folders = sizes.count()
+    if n_folders > MAX_OUTPUT_FOLDERS:
+        raise ValueError(f"{n_folders} output folders, over the {MAX_OUTPUT_FOLDERS} limit")
+    renamed = {c: f"_f{i}" for i, c in enumerate(partition_by)}
+    buckets = sizes.select(
+        *[F.col(c).alias(a) for c, a in renamed.items()],
+        F.greatest(F.ceil(F.col("_folder_rows") / F.lit(0.9 * target_rows_per_file)), F.lit(1))
+        .cast("long").alias("_buckets"),
+    )
+    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
+    placed = df.join(F.broadcast(buckets), on=cond, how="inner")
+    bucket = F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))
+    return placed.repartition(*[F.col(c) for c in partition_by], bucket).select(*df.columns)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from paylens.operators import aggregates, joins, quality, reconcile
+from paylens.operators import aggregates, joins, layout, quality, reconcile
 from paylens.operators.versions import keep_latest
 from paylens.plans import common
 from paylens.plans.reporting import top_n_per_group
@@ -23,7 +25,8 @@ VERIFICATION_SCHEMA = StructType([
 ])
 
 
-def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir: str) -> DataFrame:
+def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir: str,
+              rows_per_file: int = 1_000_000) -> DataFrame:
     """Validate, keep latest versions, enrich, summarise, rank; write five datasets and verify.
 
     Writes under out_dir (replacing earlier output): valid_transactions (one
@@ -32,7 +35,9 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
     written, the rows read back from the files, and whether they match.
 
     The latest facts and the mapped rows are persisted, so the scans, the
-    version shuffle and the join run once for all five outputs.
+    version shuffle and the join run once for all five outputs. The province
+    folders get about rows_per_file rows per file, however skewed the
+    provinces are.
     """
     out = out_dir.rstrip("/")
     latest = keep_latest(quality.valid_rows(tx)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -41,24 +46,28 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
     summary = aggregates.customer_summary(mapped).persist(StorageLevel.MEMORY_AND_DISK)
     top_three = top_n_per_group(summary.select(
         "customer_id", "customer_name", "province", "total_transactions", "total_amount", "success_count"))
-    outputs = [
-        ("valid_transactions", mapped, [PARTITION_COLUMN], mapped_read_schema()),
+    by_province = layout.spread_for_files(mapped, [PARTITION_COLUMN], rows_per_file)
+    outputs = [  # name, rows, partition columns, read-back schema
+        ("valid_transactions", by_province, [PARTITION_COLUMN], mapped_read_schema()),
         ("error_records", quality.rejected_rows(tx), None, None),
         ("unmapped_records", split.unmapped, None, None),
         ("customer_summary", summary, None, None),
         ("province_top_three", top_three, None, None),
     ]
-    report = []
     try:
-        for name, df, partition_by, schema in outputs:
-            path = f"{out}/{name}"
-            files.write_parquet(df, path, partition_by=partition_by)
-            written = df.count()
-            read_back = files.read_parquet(spark, path, schema).count()
-            report.append((name, written, read_back, written == read_back))
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            list(pool.map(lambda o: files.write_parquet(o[1], f"{out}/{o[0]}", partition_by=o[2]), outputs))
+        # all ten counts in one job: scalar subqueries run concurrently
+        counts = [F.struct(df.select(F.count(F.lit(1))).scalar().alias("rows"),
+                           files.read_parquet(spark, f"{out}/{name}", schema)
+                           .select(F.count(F.lit(1))).scalar().alias("read_back")).alias(name)
+                  for name, df, _, schema in outputs]
+        row = spark.range(1).select(*counts).first()
     finally:
         for cached in (summary, mapped, latest):
             cached.unpersist()
+    report = [(name, row[name]["rows"], row[name]["read_back"], row[name]["rows"] == row[name]["read_back"])
+              for name, *_ in outputs]
     return spark.createDataFrame(report, VERIFICATION_SCHEMA)
 
 

@@ -44,6 +44,7 @@ def write_mapped_by_province(spark: SparkSession, data_dir: str, path: str,
                              max_rows_per_file: int | None = None) -> None:
     rows = common.mapped(spark, data_dir)
     if max_rows_per_file:
+        # exact: every file but a folder's last holds max_rows_per_file rows
         rows = layout.balanced_for_files(rows, [PARTITION_COLUMN], max_rows_per_file)
     files.write_parquet(rows, path, partition_by=[PARTITION_COLUMN], max_rows_per_file=max_rows_per_file)
 
