@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.session import materialize
+
 
 def redistribute(df: DataFrame, n: int = 8, by: list[str] | None = None, shuffle: bool = True) -> DataFrame:
     """Change the number of partitions.
@@ -41,9 +43,10 @@ def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file
     folder) offsets table is bounded by partitions x folders.
     """
     keys = [F.col(c) for c in partition_by]
-    local = (df.sortWithinPartitions(*partition_by)
-             .withColumn("_part", F.spark_partition_id())
-             .withColumn("_idx", F.monotonically_increasing_id()))
+    # checkpointed: the offsets and the rows must see the same partitions
+    local = materialize(df.sortWithinPartitions(*partition_by)
+                        .withColumn("_part", F.spark_partition_id())
+                        .withColumn("_idx", F.monotonically_increasing_id()))
     stats = local.groupBy("_part", *partition_by).agg(
         F.min("_idx").alias("_first_idx"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

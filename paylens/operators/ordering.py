@@ -6,6 +6,7 @@ range-partition on the full sort key plus a row id (so even a group of
 identical rows spreads over many tasks), number rows inside each range
 partition, and add per-partition offsets from a table with one row per
 partition. Those offset tables are small by construction and broadcast.
+The sorted rows are checkpointed once, so both uses see one layout.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.session import materialize
+
 _RID, _PID, _IDX = "_row_id", "_part", "_part_index"
 
 
@@ -38,12 +41,15 @@ def _range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     """Globally sorted rows with their partition and an increasing index in it.
 
     The row id is the last sort key, so every key is unique and the range
-    partitioner can split any run of equal rows.
+    partitioner can split any run of equal rows. The result is checkpointed:
+    the offsets and the rows are two branches of one plan, and a range
+    partitioning sampled twice could place rows differently in each.
     """
     tagged = df.withColumn(_RID, F.monotonically_increasing_id())
     ordered = tagged.orderBy(*order, F.col(_RID).asc())
-    return (ordered.withColumn(_PID, F.spark_partition_id())
-            .withColumn(_IDX, F.monotonically_increasing_id()))
+    indexed = (ordered.withColumn(_PID, F.spark_partition_id())
+               .withColumn(_IDX, F.monotonically_increasing_id()))
+    return materialize(indexed)
 
 
 def _local_index() -> Column:

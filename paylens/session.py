@@ -79,3 +79,16 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[Spark
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+
+    Used where one computed layout (a range partitioning, per-partition row
+    indexes) is read by two branches of a plan: both must see the same rows
+    in the same partitions, which recomputing the layout cannot promise.
+    The checkpoint lives in the shared checkpoint folder, so it survives the
+    loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
