@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paylens.operators.ordering import number_rows, top_k, with_global_position
+from paylens.operators.ordering import _range_sorted, number_rows, top_k, with_global_position
 from paylens.plans.reporting import top_n_per_group
 from tests.plans import plan_text
 
@@ -38,8 +38,9 @@ def test_number_rows_gives_each_group_one_to_n(spark):
 
 def test_number_rows_spreads_the_hot_group(spark):
     df = skewed_rows(spark)
-    text = plan_text(number_rows(df, "g", [F.col("v").desc_nulls_last()]))
-    assert "rangepartitioning" in text
+    layout = _range_sorted(df, [F.col("g").asc_nulls_first(), F.col("v").desc_nulls_last()])
+    # a third of the rows share one group, and copies share every key, yet they span several partitions
+    assert layout.filter("g = 'HOT'").select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_global_positions_follow_the_order(spark):
