@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.ordering import _range_sorted, number_rows, top_k, with_global_position
 from paylens.plans.reporting import top_n_per_group
+from paylens.session import scoped_conf
 from tests.plans import plan_text
 
 
@@ -38,9 +39,11 @@ def test_number_rows_gives_each_group_one_to_n(spark):
 
 def test_number_rows_spreads_the_hot_group(spark):
     df = skewed_rows(spark)
-    layout = _range_sorted(df, [F.col("g").asc_nulls_first(), F.col("v").desc_nulls_last()])
+    # without coalescing, so that these few rows keep the range partitioner's split
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        layout = _range_sorted(df, [F.col("g").asc_nulls_first(), F.col("v").desc_nulls_last()])
     # a third of the rows share one group, and copies share every key, yet they span several partitions
-    assert layout.filter("g = 'HOT'").select(F.spark_partition_id()).distinct().count() > 1
+    assert layout.filter("g = 'HOT'").select("_part").distinct().count() > 1
 
 
 def test_global_positions_follow_the_order(spark):
