@@ -111,6 +111,28 @@ def split_matches(fact: DataFrame, dim: DataFrame, on: str | list[str] = "custom
     return Split(mapped, unmapped)
 
 
+MATCHED = "_matched"
+
+
+def left_join_marked(fact: DataFrame, dim: DataFrame, on: str | list[str] = "customer_id") -> DataFrame:
+    """The left join with a never-null boolean column `_matched`.
+
+    One join (one shuffle of the facts, or none if the dimension is
+    broadcast) yields both halves; split it with split_marked. The marker
+    comes from the dimension side, so a matched customer whose attributes
+    are all null is still matched.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    marked = dim.withColumn(MATCHED, F.lit(True))
+    joined = fact.join(marked, on=keys, how="left").withColumn(MATCHED, F.coalesce(F.col(MATCHED), F.lit(False)))
+    return _ordered(joined, fact, marked, keys)
+
+
+def split_marked(marked: DataFrame) -> Split:
+    """The matched and unmatched halves of left_join_marked's result, without the marker."""
+    return Split(marked.filter(F.col(MATCHED)).drop(MATCHED), marked.filter(~F.col(MATCHED)).drop(MATCHED))
+
+
 def replicate(dim: DataFrame, buckets: int = 8, salt: str = "salt") -> DataFrame:
     """One copy of each dimension row per salt value 0 .. buckets-1 (no cross join)."""
     return dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))

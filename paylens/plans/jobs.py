@@ -34,15 +34,17 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
     and province_top_three. Returns one row per dataset with the rows
     written, the rows read back from the files, and whether they match.
 
-    The latest facts and the mapped rows are persisted, so the scans, the
-    version shuffle and the join run once for all five outputs. The province
+    One left join with a match marker is persisted and split into mapped and
+    unmapped rows, so the scan, the version shuffle and the join run once for
+    all five outputs. The province
     folders get about rows_per_file rows per file, however skewed the
     provinces are.
     """
     out = out_dir.rstrip("/")
-    latest = keep_latest(quality.valid_rows(tx)).persist(StorageLevel.MEMORY_AND_DISK)
-    split = joins.split_matches(latest, joins.distinct_rows(customers))
-    mapped = split.mapped.persist(StorageLevel.MEMORY_AND_DISK)
+    latest = keep_latest(quality.valid_rows(tx))
+    joined = joins.left_join_marked(latest, joins.distinct_rows(customers)).persist(StorageLevel.MEMORY_AND_DISK)
+    split = joins.split_marked(joined)
+    mapped = split.mapped
     summary = aggregates.customer_summary(mapped).persist(StorageLevel.MEMORY_AND_DISK)
     top_three = top_n_per_group(summary.select(
         "customer_id", "customer_name", "province", "total_transactions", "total_amount", "success_count"))
@@ -64,7 +66,7 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
                   for name, df, _, schema in outputs]
         row = spark.range(1).select(*counts).first()
     finally:
-        for cached in (summary, mapped, latest):
+        for cached in (summary, joined):
             cached.unpersist()
     report = [(name, row[name]["rows"], row[name]["read_back"], row[name]["rows"] == row[name]["read_back"])
               for name, *_ in outputs]
