@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType
 
 from paylens.functions.hashing import row_salt
 from paylens.functions.rules import blank
+from paylens.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -176,7 +177,8 @@ def split_hot_join(fact: DataFrame, dim: DataFrame, hot_keys: DataFrame, on: str
     construction (for example keys holding at least 1% of rows, hence at
     most 100); the broadcast dimension slice is counted before it is sent.
     """
-    hot = F.broadcast(hot_keys.select(F.col(hot_keys.columns[0]).alias(on)).distinct())
+    # computed once (it is small by construction) and read by both branches
+    hot = F.broadcast(materialize(hot_keys.select(F.col(hot_keys.columns[0]).alias(on)).distinct()))
     hot_dim = dim.join(hot, on=on, how="left_semi")
     n_hot_dim = hot_dim.count()
     if n_hot_dim > max_hot_dim_rows:
