@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from paylens.operators import joins, reconcile, skew
 from paylens.operators.aggregates import totals
 from paylens.plans import common
 
+log = logging.getLogger(__name__)
+
 SALT_BUCKETS = 8
 HOT_KEY_MIN_SHARE = 0.01
 
@@ -109,34 +114,51 @@ def adaptive_skew_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_join_totals(adaptive_join(spark, data_dir))
 
 
-def _count_and_sum(df: DataFrame) -> tuple[int, object]:
-    row = df.agg(F.count(F.lit(1)).alias("n"), exact_sum_decimal("amount").alias("s")).first()
-    return int(row["n"]), row["s"]
+class SkewStudy(NamedTuple):
+    province_totals: DataFrame  # per province: joined rows and exact amount
+    agreement: DataFrame        # per strategy: joined rows and exact amount
+    hot_key: DataFrame          # the most frequent key with its rows and share
+    partition_loads: DataFrame  # hash-partition summary of the facts on the join key
+
+
+def study_skewed_join(fact: DataFrame, dim: DataFrame, adaptive: DataFrame,
+                      buckets: int = SALT_BUCKETS) -> SkewStudy:
+    """Join facts to customers by plain, salted and runtime-split joins, and check they agree.
+
+    Raises AssertionError if the strategies differ in row count or exact
+    amount (three small aggregates, collected). The hot key and partition
+    loads describe why the join is skewed.
+    """
+    plain = joins.enrich(fact, dim, strategy="merge")
+    salted = joins.salted_join(fact, dim, buckets=buckets)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), exact_sum_decimal("amount").alias("total"))
+             .select(F.lit(name).alias("strategy"), "rows", F.col("total").cast("double").alias("total_amount"))
+             for name, df in (("plain", plain), ("salted", salted), ("adaptive", adaptive))]
+    agreement = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    results = {(r.rows, r.total_amount) for r in agreement.collect()}
+    if len(results) != 1:
+        raise AssertionError(f"join strategies disagree: {agreement.collect()}")
+    return SkewStudy(
+        province_totals=province_join_totals(plain),
+        agreement=agreement,
+        hot_key=skew.hot_keys(fact, k=1),
+        partition_loads=skew.skew_summary(skew.bucket_sizes(fact, buckets=buckets)),
+    )
 
 
 def skew_join_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain, salted and runtime-split joins of valid facts to customers, checked to agree.
 
-    Raises if the three joins differ in row count or exact amount. Logs the
-    hot key's rows and the largest hash partition's share, and returns the
+    Fails if the three joins differ in row count or exact amount; logs the
+    hot key's rows and the largest hash partition's share; returns the
     per-province totals of the joined rows.
     """
-    import logging
-
-    log = logging.getLogger(__name__)
     fact = common.valid_transactions(spark, data_dir)
     dim = common.customer_dimension(spark, data_dir)
-    plain = joins.enrich(fact, dim, strategy="merge")
-    salted = joins.salted_join(fact, dim, buckets=SALT_BUCKETS)
-    adaptive = adaptive_join(spark, data_dir)
-    results = {name: _count_and_sum(df) for name, df in
-               (("plain", plain), ("salted", salted), ("adaptive", adaptive))}
-    if len(set(results.values())) != 1:
-        raise AssertionError(f"join strategies disagree: {results}")
-    hot = skew.hot_keys(fact, k=1).first()
-    loads = skew.skew_summary(skew.bucket_sizes(fact, buckets=SALT_BUCKETS)).first()
+    study = study_skewed_join(fact, dim, adaptive_join(spark, data_dir))
+    hot, loads = study.hot_key.first(), study.partition_loads.first()
     if hot is not None and loads is not None:
         log.info("hot key %r holds %d rows (%.1f%%); largest of %d partitions holds %.1f%%",
                  hot["customer_id"], hot["rows"], 100 * hot["share"], loads["partitions"],
                  100 * loads["largest_share"])
-    return province_join_totals(plain)
+    return study.province_totals

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paylens.operators import layout, quality, reconcile
@@ -40,13 +40,27 @@ def parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_parquet(spark, path)
 
 
+ROWS_PER_FILE = 1_000_000
+
+
 def write_mapped_by_province(spark: SparkSession, data_dir: str, path: str,
                              max_rows_per_file: int | None = None) -> None:
-    rows = common.mapped(spark, data_dir)
-    if max_rows_per_file:
-        # exact: every file but a folder's last holds max_rows_per_file rows
-        rows = layout.balanced_for_files(rows, [PARTITION_COLUMN], max_rows_per_file)
-    files.write_parquet(rows, path, partition_by=[PARTITION_COLUMN], max_rows_per_file=max_rows_per_file)
+    """Mapped rows in one folder per province, replacing earlier content.
+
+    With max_rows_per_file, every file but a folder's last holds exactly that
+    many rows; without it, folders get about ROWS_PER_FILE rows per file.
+    Either way a hot province is written by many tasks and no task writes a
+    file for every province.
+    """
+    rows = common.mapped(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if max_rows_per_file:
+            laid_out = layout.balanced_for_files(rows, [PARTITION_COLUMN], max_rows_per_file)
+        else:
+            laid_out = layout.spread_for_files(rows, [PARTITION_COLUMN], ROWS_PER_FILE)
+        files.write_parquet(laid_out, path, partition_by=[PARTITION_COLUMN], max_rows_per_file=max_rows_per_file)
+    finally:
+        rows.unpersist()
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,15 @@ def test_adaptive_join_settings_do_not_leak(spark, small_dir):
     assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == before
     assert joined.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == \
         SKEW_JOIN_SETTINGS["spark.sql.adaptive.skewJoin.skewedPartitionFactor"]
+
+
+def test_skew_study_strategies_agree(spark, small_dir):
+    from paylens.plans import common
+    from paylens.plans.joining import study_skewed_join
+    fact, d = common.valid_transactions(spark, small_dir), common.customer_dimension(spark, small_dir)
+    study = study_skewed_join(fact, d, adaptive_join(spark, small_dir))
+    rows = study.agreement.collect()
+    assert {r.strategy for r in rows} == {"plain", "salted", "adaptive"}
+    assert len({(r.rows, r.total_amount) for r in rows}) == 1
+    assert study.hot_key.first().customer_id == "C000000042"
+    assert study.partition_loads.first().largest_share > 1 / 8
