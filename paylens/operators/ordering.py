@@ -83,7 +83,8 @@ def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn"
     numbers in any order.
     """
     g = F.col(group)
-    s = _range_sorted(df, [g.asc_nulls_first(), *order])
+    # groups only need to be contiguous: a leading hash gives the sort a distinctive prefix
+    s = _range_sorted(df, [F.xxhash64(g).asc(), g.asc_nulls_first(), *order])
     local = s.withColumn("_local_rn", F.row_number().over(
         Window.partitionBy(_PID, group).orderBy(_IDX)))
     per_part = local.groupBy(_PID).agg(

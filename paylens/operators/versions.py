@@ -25,7 +25,10 @@ def keep_latest(df: DataFrame, key: str | list[str] = "transaction_id",
     """One row per key: the greatest by order_by (nulls lowest); all null keys form one key."""
     keys = [key] if isinstance(key, str) else list(key)
     order = order_by if order_by is not None else TRANSACTION_VERSION_ORDER
-    w = Window.partitionBy(*keys).orderBy(*newest_first(order))
+    # A hash of the key leads the partitioning, so the sort gets a distinctive
+    # 8-byte prefix: ids sharing a long common prefix ('T0000000...') would
+    # otherwise fall back to full comparisons. Groups are unchanged.
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*newest_first(order))
     return (df.withColumn("_version_rank", F.row_number().over(w))
             .filter(F.col("_version_rank") <= 1)
             .drop("_version_rank"))
