@@ -64,13 +64,24 @@ def _ordered(joined: DataFrame, fact: DataFrame, dim: DataFrame, keys: list[str]
 
 
 def enrich(fact: DataFrame, dim: DataFrame, on: str | list[str] = "customer_id", how: str = "inner",
-           strategy: str = "auto", broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+           strategy: str = "auto", broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+           skip_blank_keys: bool = False) -> DataFrame:
     """Join a dimension's attributes onto facts.
 
     how is 'inner' or 'left'. strategy is 'auto', 'merge', 'shuffle_hash' or
-    'broadcast' (see the module notes).
+    'broadcast' (see the module notes). skip_blank_keys keeps facts whose key
+    is null or blank out of the join's shuffle: dropped for an inner join,
+    returned unmatched for a left join.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if skip_blank_keys:
+        if len(keys) != 1:
+            raise ValueError("skip_blank_keys needs a single key column")
+        junk = blank(keys[0])
+        joined = enrich(fact.filter(~junk), dim, keys, how, strategy, broadcast_limit)
+        if how == "inner":
+            return joined
+        return joined.unionByName(fact.filter(junk), allowMissingColumns=True)
     if strategy == "broadcast":
         size = measured_bytes(dim)
         if size <= broadcast_limit:
@@ -195,10 +206,7 @@ def bypass_blank_keys_join(fact: DataFrame, dim: DataFrame, on: str = "customer_
     unmatched directly (key as stored, null dimension columns); without this,
     all of them would hash to one join partition.
     """
-    junk = blank(on)
-    joined = enrich(fact.filter(~junk), dim, on=on, how="left")
-    skipped = fact.filter(junk)
-    return joined.unionByName(skipped, allowMissingColumns=True)
+    return enrich(fact, dim, on=on, how="left", skip_blank_keys=True)
 
 
 def hot_key_values(fact: DataFrame, on: str = "customer_id", min_share: float = 0.01) -> DataFrame:

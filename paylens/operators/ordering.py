@@ -37,6 +37,18 @@ def top_k(df: DataFrame, by: list[Column], k: int = 10, position: str | None = "
     return numbered.select(position, *df.columns).orderBy(position)
 
 
+def top_n_per_group(df: DataFrame, group: str = "province", by: str = "total_amount", n: int = 3,
+                    rank_name: str = "rank_in_province") -> DataFrame:
+    """Rows ranked within their group by `by` descending, ties sharing a rank, rank <= n.
+
+    The filter is a plain comparison with a literal, so Spark keeps only the
+    top n per group in each task before the shuffle (partial WindowGroupLimit):
+    a group holding a third of all rows sends at most n rows per task.
+    """
+    w = Window.partitionBy(group).orderBy(F.col(by).desc_nulls_last())
+    return df.withColumn(rank_name, F.rank().over(w)).filter(F.col(rank_name) <= n)
+
+
 def _range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     """Globally sorted rows with their partition and an increasing index in it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import aggregates, quality, reconcile
+from paylens.operators import aggregates, projection, quality, reconcile
 from paylens.plans import common
 from paylens.sources.generate import inject_defects as add_defects
 
@@ -33,8 +33,10 @@ def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions above 1,000: customer, amount and the amount in thousands."""
     tx = common.raw_transactions(spark, data_dir)
-    return (tx.filter(F.col("amount") > F.lit(1000.0)).filter(~F.isnan("amount"))
-            .select("customer_id", "amount", (F.col("amount") / F.lit(1000.0)).alias("amount_k")))
+    # NaN compares above every number in Spark, so it is excluded explicitly
+    return projection.filter_project(
+        tx, where=(F.col("amount") > F.lit(1000.0)) & ~F.isnan("amount"),
+        columns=["customer_id", "amount"], derived={"amount_k": F.col("amount") / F.lit(1000.0)})
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:

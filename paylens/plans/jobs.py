@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from paylens.operators import aggregates, joins, layout, quality, reconcile
 from paylens.operators.versions import keep_latest
 from paylens.plans import common
-from paylens.plans.reporting import top_n_per_group
+from paylens.operators.ordering import top_n_per_group
 from paylens.plans.storage import PARTITION_COLUMN, mapped_read_schema
 from paylens.session import run_dir
 from paylens.sources import files

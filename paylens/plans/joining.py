@@ -12,6 +12,7 @@ from paylens.functions.money import exact_sum_decimal
 from paylens.operators import joins, reconcile, skew
 from paylens.operators.aggregates import totals
 from paylens.plans import common
+from paylens.session import skew_session
 
 log = logging.getLogger(__name__)
 
@@ -21,16 +22,9 @@ HOT_KEY_MIN_SHARE = 0.01
 # Runtime skew splitting: a join partition counts as skewed when it is over
 # SKEW_FACTOR times the median and over the threshold; it is split into
 # pieces near the advisory size. Broadcasting is off so the split is used.
-SKEW_JOIN_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1MB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2MB",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+SKEW_FACTOR = 2
+SKEW_THRESHOLD = "1MB"
+SKEW_ADVISORY = "2MB"
 
 
 def _facts_and_customers(spark: SparkSession, data_dir: str):
@@ -94,16 +88,13 @@ def province_join_totals(joined: DataFrame) -> DataFrame:
     return totals(joined, by=["province"], count_name="n_tx", sum_name="total_amount")
 
 
-def adaptive_join(spark: SparkSession, data_dir: str, settings: dict[str, str] | None = None) -> DataFrame:
+def adaptive_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid facts joined to customers with runtime splitting of oversized partitions.
 
-    The settings live on a new session that shares the cluster but not the
-    caller's SQL configuration, so they apply when the returned DataFrame
-    runs and never leak into other jobs.
+    The settings live on a child session (see skew_session), so they apply
+    when the returned DataFrame runs and never leak into other jobs.
     """
-    local = spark.newSession()
-    for key, value in (settings or SKEW_JOIN_SETTINGS).items():
-        local.conf.set(key, value)
+    local = skew_session(spark, factor=SKEW_FACTOR, threshold=SKEW_THRESHOLD, advisory=SKEW_ADVISORY)
     fact = common.valid_transactions(local, data_dir)
     dim = common.customer_dimension(local, data_dir)
     return joins.enrich(fact, dim, strategy="merge")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.money import exact_sum_decimal
@@ -10,7 +10,7 @@ from paylens.operators import aggregates, ordering
 from paylens.operators.joins import enrich
 from paylens.operators.layout import redistribute
 from paylens.plans import common
-from paylens.session import ensure_checkpoint_dir
+from paylens.session import ensure_checkpoint_dir, reused
 
 TOP_N_PER_PROVINCE = 3
 TOP_CUSTOMERS = 10
@@ -54,20 +54,9 @@ def latest_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_transaction(common.mapped(spark, data_dir))
 
 
-def top_n_per_group(df: DataFrame, group: str = "province", by: str = "total_amount",
-                    n: int = TOP_N_PER_PROVINCE, rank_name: str = "rank_in_province") -> DataFrame:
-    """Rows ranked within their group by `by` descending, ties sharing a rank, rank <= n.
-
-    The filter is a plain comparison with a literal, so Spark keeps only the
-    top n per group in each task before the shuffle (partial WindowGroupLimit).
-    """
-    w = Window.partitionBy(group).orderBy(F.col(by).desc_nulls_last())
-    return df.withColumn(rank_name, F.rank().over(w)).filter(F.col(rank_name) <= n)
-
-
 def top_customers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest customers by total amount in each province, ties sharing a rank."""
-    return top_n_per_group(customer_totals(spark, data_dir))
+    return ordering.top_n_per_group(customer_totals(spark, data_dir), n=TOP_N_PER_PROVINCE)
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +122,10 @@ def cache_reuse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, after which the cached totals are released.
     """
     ensure_checkpoint_dir(spark)
-    per_customer = (_valid_joined(spark, data_dir)
-                    .groupBy("customer_id", "province")
-                    .agg(F.count(F.lit(1)).alias("n_tx"), exact_sum_decimal("amount").alias("_total"))
-                    .persist())
-    try:
+    totals = (_valid_joined(spark, data_dir)
+              .groupBy("customer_id", "province")
+              .agg(F.count(F.lit(1)).alias("n_tx"), exact_sum_decimal("amount").alias("_total")))
+    with reused(totals) as per_customer:
         group_count = per_customer.agg(
             F.lit("group_count").alias("result"),
             F.lit(None).cast("string").alias("customer_id"),
@@ -155,5 +143,3 @@ def cache_reuse_report(spark: SparkSession, data_dir: str) -> DataFrame:
                   .select("result", "customer_id", "province", F.col("n_tx").cast("long").alias("n_tx"),
                           F.col("_total").cast("double").alias("total_amount")))
         return answer.checkpoint(eager=True)
-    finally:
-        per_customer.unpersist()

@@ -92,3 +92,47 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextlib.contextmanager
+def reused(df, level=None):
+    """Persist a DataFrame for several actions, then release it.
+
+    with reused(joined_totals) as totals:
+        answers = ...  # every action on totals reads the stored copy
+
+    Lost blocks are recomputed from lineage, so results survive executor loss.
+    """
+    from pyspark import StorageLevel
+
+    stored = df.persist(level or StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield stored
+    finally:
+        stored.unpersist()
+
+
+def skew_session(spark: SparkSession, factor: float = 2, threshold: str = "1MB", advisory: str = "2MB",
+                 broadcast: bool = False) -> SparkSession:
+    """A child session that splits oversized join partitions at run time.
+
+    A join partition over `factor` times the median and over `threshold` is
+    split into pieces near `advisory` bytes. The settings live on the child
+    session (which shares the cluster and cached data), so they apply to
+    DataFrames built from it and never leak into the caller's session.
+    """
+    child = spark.newSession()
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": str(factor),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": threshold,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    if not broadcast:
+        settings["spark.sql.adaptive.autoBroadcastJoinThreshold"] = "-1"
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    for key, value in settings.items():
+        child.conf.set(key, value)
+    return child

@@ -26,13 +26,16 @@ def parse_event_time(c: str | Column) -> Column:
                   F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
-def encode_messages(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+def encode_messages(df: DataFrame, key: str = "transaction_id", limit: int | None = None) -> DataFrame:
     """One message per row: key is the UTF-8 id (null if null or empty), value UTF-8 JSON.
 
     Amounts are JSON numbers, with null, NaN or infinite amounts written as
     null; times are 'yyyy-MM-dd HH:mm:ss' in UTC; null fields are written as
-    JSON null rather than left out.
+    JSON null rather than left out. limit publishes only the first rows (a
+    small trial send); by default every row is encoded.
     """
+    if limit is not None:
+        df = df.limit(limit)
     fields = [
         F.when(is_finite("amount"), F.col("amount")).alias("amount") if name == "amount" else F.col(name)
         for name in TRANSACTION_COLUMNS

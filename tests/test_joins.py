@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators import joins
 from paylens.operators.reconcile import join_audit
-from paylens.plans.joining import SKEW_JOIN_SETTINGS, adaptive_join
+from paylens.plans.joining import SKEW_FACTOR, adaptive_join
 from tests.plans import count_of, plan_text
 from tests.rows import customers, multiset, transactions, tx_row
 
@@ -116,8 +116,7 @@ def test_adaptive_join_settings_do_not_leak(spark, small_dir):
     joined = adaptive_join(spark, small_dir)
     assert joined.count() > 0
     assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == before
-    assert joined.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == \
-        SKEW_JOIN_SETTINGS["spark.sql.adaptive.skewJoin.skewedPartitionFactor"]
+    assert float(joined.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor")) == SKEW_FACTOR
 
 
 def test_skew_study_strategies_agree(spark, small_dir):
@@ -130,3 +129,10 @@ def test_skew_study_strategies_agree(spark, small_dir):
     assert len({(r.rows, r.total_amount) for r in rows}) == 1
     assert study.hot_key.first().customer_id == "C000000042"
     assert study.partition_loads.first().largest_share > 1 / 8
+
+
+def test_skip_blank_keys_for_inner_and_left(spark):
+    inner = joins.enrich(facts(spark), dim(spark), skip_blank_keys=True)
+    assert multiset(inner) == multiset(brute_inner(spark))
+    left = joins.enrich(facts(spark), dim(spark), how="left", skip_blank_keys=True)
+    assert multiset(left) == multiset(joins.enrich(facts(spark), dim(spark), how="left"))

@@ -2,7 +2,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paylens.operators.ordering import _range_sorted, number_rows, top_k, with_global_position
-from paylens.plans.reporting import top_n_per_group
+from paylens.operators.ordering import top_n_per_group
 from paylens.session import scoped_conf
 from tests.plans import plan_text
 

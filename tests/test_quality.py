@@ -60,3 +60,15 @@ def test_empty_input_gives_empty_outputs(spark):
     df = transactions(spark, [])
     assert valid_rows(df).count() == 0 and rejected_rows(df).count() == 0
     assert "error_reason" in rejected_rows(df).columns
+
+
+def test_filter_project_keeps_infinity_and_drops_nan(spark):
+    from pyspark.sql import functions as F
+
+    from paylens.operators.projection import filter_project
+    df = transactions(spark, [tx_row("T1", "C1", 5000.0), tx_row("T2", "C1", math.nan),
+                              tx_row("T3", "C1", math.inf), tx_row("T4", "C1", None), tx_row("T5", "C1", 10.0)])
+    out = filter_project(df, where=(F.col("amount") > 1000) & ~F.isnan("amount"),
+                         columns=["customer_id", "amount"], derived={"amount_k": F.col("amount") / 1000})
+    assert out.columns == ["customer_id", "amount", "amount_k"]
+    assert sorted(r.amount for r in out.collect()) == [5000.0, math.inf]
