@@ -98,3 +98,16 @@ def test_spread_layout_keeps_every_row(spark, scratch):
     back = spark.read.parquet(path)
     assert back.count() == df.count()
     assert _files_per_folder(path)["folder=HOT"] > 1  # written by several tasks
+
+
+def test_sort_within_partitions_orders_each_partition_in_place(spark):
+    from paylens.operators.ordering import sort_rows
+    df = keyed(spark, 3000).withColumn("v", (F.col("id") * 7919) % 101).repartition(4, "key")
+    before = sorted((r.p, r.id) for r in df.select(F.spark_partition_id().alias("p"), "id").collect())
+    out = sort_rows(df, [F.col("key").asc_nulls_first(), F.col("v").asc()], within_partitions=True)
+    rows = out.select(F.spark_partition_id().alias("p"), "key", "v", "id").collect()
+    assert sorted((r.p, r.id) for r in rows) == before  # no row moved
+    for p in {r.p for r in rows}:
+        keys = [((r.key is not None, r.key or ""), r.v) for r in rows if r.p == p]
+        assert keys == sorted(keys)
+    assert count_of(plan_text(out, executed=False), "Exchange") == 1  # only the repartition above
