@@ -49,21 +49,22 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
     top_three = top_n_per_group(summary.select(
         "customer_id", "customer_name", "province", "total_transactions", "total_amount", "success_count"))
     by_province = layout.spread_for_files(mapped, [PARTITION_COLUMN], rows_per_file)
-    outputs = [  # name, rows, partition columns, read-back schema
-        ("valid_transactions", by_province, [PARTITION_COLUMN], mapped_read_schema()),
-        ("error_records", quality.rejected_rows(tx), None, None),
-        ("unmapped_records", split.unmapped, None, None),
-        ("customer_summary", summary, None, None),
-        ("province_top_three", top_three, None, None),
+    outputs = [  # name, rows as laid out for writing, partition columns, read-back schema, rows to count
+        ("valid_transactions", by_province, [PARTITION_COLUMN], mapped_read_schema(), mapped),
+        ("error_records", quality.rejected_rows(tx), None, None, None),
+        ("unmapped_records", split.unmapped, None, None, None),
+        ("customer_summary", summary, None, None, None),
+        ("province_top_three", top_three, None, None, None),
     ]
     try:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             list(pool.map(lambda o: files.write_parquet(o[1], f"{out}/{o[0]}", partition_by=o[2]), outputs))
         # all ten counts in one job: scalar subqueries run concurrently
-        counts = [F.struct(df.select(F.count(F.lit(1))).scalar().alias("rows"),
+        # the layout for writing only moves rows, so its rows are counted before it
+        counts = [F.struct((rows if rows is not None else df).select(F.count(F.lit(1))).scalar().alias("rows"),
                            files.read_parquet(spark, f"{out}/{name}", schema)
                            .select(F.count(F.lit(1))).scalar().alias("read_back")).alias(name)
-                  for name, df, _, schema in outputs]
+                  for name, df, _, schema, rows in outputs]
         row = spark.range(1).select(*counts).first()
     finally:
         for cached in (summary, joined):
