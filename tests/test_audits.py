@@ -26,8 +26,9 @@ def test_province_variants_groups_spellings_of_one_place(spark, scratch):
             ("C7", "g", "", None), ("C8", "h", None, None)]
     folder = write_tables(spark, f"{scratch}/t", cust=customers(spark, rows))
     got = audits.province_variants(spark, folder).collect()
-    assert len(got) == 1
-    assert (got[0].place, got[0].spellings, got[0].customers) == (name, 4, 5)
+    assert len(got) == 4 and {r.place for r in got} == {name}
+    assert {(r.spellings, r.place_customers) for r in got} == {(4, 5)}
+    assert {r.spelling: r.customers for r in got}[name] == 2
 
 
 def test_version_transitions_pairs_consecutive_versions(spark, scratch):
