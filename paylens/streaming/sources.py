@@ -29,8 +29,10 @@ def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     """Messages landed from the broker as Parquet files, read as a stream.
 
     New files in the folder become new micro-batches; the checkpoint records
-    which files were read. file_glob limits the files considered, and
-    latest_first=True starts from the newest files (like the 'latest' offset).
+    which files were read, so a restart resumes after them. The first run
+    reads every file present (the file source's equivalent of the earliest
+    offset); latest_first=True processes the newest files first. file_glob
+    limits the files considered.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
