@@ -8,7 +8,7 @@ def plan_text(df, executed: bool = True) -> str:
     """The formatted physical plan; after running the query when executed=True,
     so adaptive execution shows its final plan."""
     if executed:
-        df.write.format("noop").mode("overwrite").save()
+        df.collect()  # runs this DataFrame's own plan, so the final adaptive plan is shown
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
         df.explain(mode="formatted")
