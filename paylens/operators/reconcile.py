@@ -72,6 +72,37 @@ def join_audit(spark: SparkSession, fact: DataFrame, dim: DataFrame, on: str = "
     )
 
 
+def audit_marked_join(spark: SparkSession, fact: DataFrame, dim: DataFrame, marked: DataFrame,
+                      on: str = "customer_id") -> DataFrame:
+    """join_audit's row, counted from an existing marked left join (see joins.left_join_marked).
+
+    The joined rows are counted as they are: left_rows all of them,
+    inner_rows and mapped_rows those that found a dimension row, and
+    unmapped_rows those that did not (one per unmatched fact).
+    """
+    from paylens.operators.joins import MATCHED
+
+    facts = _struct_scalar(fact, fact_rows=F.count(F.lit(1)), null_key_rows=F.count_if(F.col(on).isNull()))
+    joined = _struct_scalar(marked, left_rows=F.count(F.lit(1)), mapped_rows=F.count_if(F.col(MATCHED)),
+                            unmapped_rows=F.count_if(~F.col(MATCHED)))
+    dim_rows = dim.select(F.count(F.lit(1))).scalar()
+    row = _one_row(spark, facts.alias("f"), joined.alias("j"), dim_rows.alias("dimension_rows"))
+    return row.select(
+        F.col("f.fact_rows").alias("fact_rows"),
+        "dimension_rows",
+        F.col("f.null_key_rows").alias("null_key_rows"),
+        F.col("j.mapped_rows").alias("inner_rows"),
+        F.col("j.left_rows").alias("left_rows"),
+        F.col("j.mapped_rows").alias("mapped_rows"),
+        F.col("j.unmapped_rows").alias("unmapped_rows"),
+    ).select(
+        "*",
+        (F.col("left_rows") == F.col("fact_rows")).alias("left_matches_facts"),
+        (F.col("inner_rows") == F.col("mapped_rows")).alias("inner_matches_mapped"),
+        ((F.col("inner_rows") + F.col("unmapped_rows")) == F.col("fact_rows")).alias("counts_add_up"),
+    )
+
+
 def row_funnel(spark: SparkSession, tx: DataFrame, dim: DataFrame, on: str = "customer_id") -> DataFrame:
     """Rows at each cleaning stage: raw, rejected, valid, duplicates removed, latest, mapped, unmapped.
 

@@ -14,7 +14,7 @@ from paylens.operators.versions import keep_latest
 from paylens.plans import common
 from paylens.operators.ordering import top_n_per_group
 from paylens.plans.storage import PARTITION_COLUMN, mapped_read_schema
-from paylens.session import run_dir
+from paylens.session import materialize, run_dir
 from paylens.sources import files
 
 VERIFICATION_SCHEMA = StructType([
@@ -89,14 +89,22 @@ def run_join_audit(spark: SparkSession, orders: DataFrame, customers: DataFrame,
     Orders are taken as they are (no validation or version reduction) with
     blank customer references turned into null. Mapped orders are written
     with all order and customer columns; unmapped orders as order_id,
-    customer_id, amount, status and order_time. Returns the audit row.
+    customer_id, amount, status and order_time. One marked left join,
+    persisted, feeds both writes and the audit counts. Returns the audit row.
     """
     out = out_dir.rstrip("/")
     orders = quality.blank_to_null(orders)
-    split = joins.split_matches(orders, customers)
-    files.write_parquet(split.mapped, f"{out}/mapped_orders")
-    files.write_parquet(split.unmapped.select(*UNMAPPED_ORDER_COLUMNS), f"{out}/unmapped_orders")
-    return reconcile.join_audit(spark, orders, customers)
+    marked = joins.left_join_marked(orders, customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        split = joins.split_marked(marked)
+        writes = [(split.mapped, f"{out}/mapped_orders"),
+                  (split.unmapped.select(*UNMAPPED_ORDER_COLUMNS), f"{out}/unmapped_orders")]
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            list(pool.map(lambda w: files.write_parquet(*w), writes))
+        # the one-row audit is stored before the joined rows are released
+        return materialize(reconcile.audit_marked_join(spark, orders, customers, marked))
+    finally:
+        marked.unpersist()
 
 
 def join_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,13 @@ def test_skip_blank_keys_for_inner_and_left(spark):
     assert multiset(inner) == multiset(brute_inner(spark))
     left = joins.enrich(facts(spark), dim(spark), how="left", skip_blank_keys=True)
     assert multiset(left) == multiset(joins.enrich(facts(spark), dim(spark), how="left"))
+
+
+def test_marked_join_audit_equals_key_count_audit(spark):
+    from paylens.operators.reconcile import audit_marked_join
+    marked = joins.left_join_marked(facts(spark), dim(spark))
+    a = audit_marked_join(spark, facts(spark), dim(spark), marked).first()
+    b = join_audit(spark, facts(spark), dim(spark)).first()
+    assert tuple(a) == tuple(b)
+    halves = joins.split_marked(marked)
+    assert multiset(halves.mapped) == multiset(brute_inner(spark))
