@@ -27,7 +27,6 @@ def tiny_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    work = tempfile.mkdtemp(prefix="paylens-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("paylens-tests")
@@ -35,10 +34,11 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():  # keep a configured checkpoint folder
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paylens-tests-"))
     yield session
     session.stop()
 
