@@ -130,3 +130,18 @@ def test_empty_input_gives_empty_outputs_with_schemas(spark):
     assert jobs.valid_events(decoded).count() == 0
     assert "error_reason" in jobs.rejected_events(decoded).columns
     assert status_totals(jobs.valid_events(decoded)).columns == TOTALS
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, 0)
+    query = jobs.append_valid_events(stream(spark, landing), f"{scratch}/valid", f"{scratch}/ck/valid",
+                                     trigger="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, landing, 1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{scratch}/valid").count() == 4  # T1, T2 then T4 and T1's retry
