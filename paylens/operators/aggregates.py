@@ -27,7 +27,8 @@ def totals(df: DataFrame, by: list[str] | None = None, value: str = "amount",
     return df.groupBy(*by).agg(*aggs)
 
 
-def _customer_measures():
+def customer_measures():
+    """Aggregates: transactions with an id, exact amount over all statuses, SUCCESS count."""
     return [
         F.count("transaction_id").alias("total_transactions"),
         exact_sum("amount").alias("total_amount"),
@@ -37,12 +38,12 @@ def _customer_measures():
 
 def customer_totals(mapped: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Per customer: transactions with an id, exact amount over all statuses, SUCCESS count."""
-    return mapped.groupBy(*(group or CUSTOMER_GROUP)).agg(*_customer_measures())
+    return mapped.groupBy(*(group or CUSTOMER_GROUP)).agg(*customer_measures())
 
 
 def customer_summary(mapped: DataFrame, group: list[str] | None = None) -> DataFrame:
     """customer_totals plus the customer's latest transaction, in one aggregate."""
-    agg = mapped.groupBy(*(group or CUSTOMER_GROUP)).agg(*_customer_measures(), latest_struct())
+    agg = mapped.groupBy(*(group or CUSTOMER_GROUP)).agg(*customer_measures(), latest_struct())
     return expand_latest(agg)
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.operators import aggregates, joins, quality, reconcile
-from paylens.operators.versions import MESSAGE_VERSION_ORDER, keep_latest
+from paylens.operators.versions import MESSAGE_VERSION_ORDER, TRANSACTION_VERSION_ORDER, keep_latest
 from paylens.plans import common
 from paylens.sources import tables
 from paylens.sources.messages import decode_messages
+from paylens.sources.schemas import TRANSACTION_COLUMNS
 from paylens.streaming.jobs import rejected_events, valid_events
 
 
@@ -43,3 +45,30 @@ def error_reason_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = quality.rejected_rows(common.raw_transactions(spark, data_dir))
     stream = rejected_events(decoded_messages(spark, data_dir))
     return aggregates.reason_counts(batch, "batch").unionByName(aggregates.reason_counts(stream, "stream"))
+
+
+def unified_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer summary over the export and the message log together.
+
+    The latest valid versions of both sources are combined, and a
+    transaction present in both keeps its newer version (the export wins an
+    exact tie). Per (customer_id, customer_name, province) of the matched
+    rows: the customer_summary columns plus latest_source, the source of the
+    latest transaction ('export' or 'messages').
+    """
+    export = common.latest_transactions(spark, data_dir).withColumn("source", F.lit("export"))
+    log = (message_latest_versions(spark, data_dir).select(*TRANSACTION_COLUMNS)
+           .withColumn("source", F.lit("messages")))
+    order = [*TRANSACTION_VERSION_ORDER, "_export_first"]
+    facts = keep_latest(export.unionByName(log).withColumn("_export_first", F.col("source") == F.lit("export")),
+                        order_by=order).drop("_export_first")
+    mapped = joins.enrich(facts, common.customer_dimension(spark, data_dir))
+    latest = F.max(F.struct(
+        F.col("transaction_time").alias("t"), F.col("transaction_id").alias("id"),
+        F.col("amount").alias("a"), F.col("status").alias("s"), F.col("source").alias("src")))
+    agg = mapped.groupBy(*aggregates.CUSTOMER_GROUP).agg(*aggregates.customer_measures(), latest.alias("_l"))
+    return agg.select(
+        *aggregates.CUSTOMER_GROUP, "total_transactions", "total_amount", "success_count",
+        F.col("_l.id").alias("latest_transaction_id"), F.col("_l.a").alias("latest_amount"),
+        F.col("_l.s").alias("latest_status"), F.col("_l.t").alias("latest_transaction_time"),
+        F.col("_l.src").alias("latest_source"))

@@ -143,3 +143,32 @@ def cache_reuse_report(spark: SparkSession, data_dir: str) -> DataFrame:
                   .select("result", "customer_id", "province", F.col("n_tx").cast("long").alias("n_tx"),
                           F.col("_total").cast("double").alias("total_amount")))
         return answer.checkpoint(eager=True)
+
+
+# Province spellings that differ only in case, Unicode composition or
+# surrounding spaces compare equal under this collation.
+PLACE_COLLATION = "UNICODE_CI"
+
+
+def province_revenue_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """province_revenue with the spellings of one place merged, largest revenue first.
+
+    Valid facts above 100,000 joined to customers are totalled per stored
+    province, then per place: the trimmed province under a case- and
+    Unicode-form-insensitive collation (null and blank provinces form the
+    null place). place is the spelling with the most transactions; spellings
+    counts the stored spellings merged.
+    """
+    joined = _valid_joined(spark, data_dir).filter(F.col("amount") > F.lit(100_000.0))
+    per_spelling = joined.groupBy("province").agg(
+        F.count(F.lit(1)).alias("n_tx"), exact_sum_decimal("amount").alias("_total"))
+    key = F.when(F.trim("province") != F.lit(""), F.collate(F.trim("province"), PLACE_COLLATION))
+    per_place = per_spelling.groupBy(key.alias("_place")).agg(
+        F.max_by("province", F.struct("n_tx", "province")).alias("place"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_total").cast("double").alias("total_amount"),
+        F.sum("n_tx").alias("n_tx"),
+    )
+    return (per_place.withColumn("place", F.when(F.col("_place").isNotNull(), F.col("place")))
+            .orderBy(F.col("total_amount").desc(), F.col("place").asc_nulls_last())
+            .select("place", "spellings", "total_amount", "n_tx"))
