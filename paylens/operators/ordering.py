@@ -99,10 +99,18 @@ def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn"
     s = _range_sorted(df, [F.xxhash64(g).asc(), g.asc_nulls_first(), *order])
     local = s.withColumn("_local_rn", F.row_number().over(
         Window.partitionBy(_PID, group).orderBy(_IDX)))
-    per_part = local.groupBy(_PID).agg(
-        F.min_by(g, F.col(_IDX)).alias("_first"),
-        F.max_by(g, F.col(_IDX)).alias("_last"),
-        F.max_by(F.col("_local_rn"), F.col(_IDX)).cast("long").alias("_last_run"),
+    # Each partition's first and last row, found by a hash aggregate of index
+    # extremes and a broadcast semi-join (at most two rows per partition),
+    # give its first group, last group and the length of its last group's run.
+    ends = local.groupBy(_PID).agg(F.min(_IDX).alias("_lo"), F.max(_IDX).alias("_hi"))
+    edge_index = ends.select(F.col("_lo").alias(_IDX)).union(ends.select(F.col("_hi").alias(_IDX)))
+    edges = (local.join(F.broadcast(edge_index), on=_IDX, how="left_semi")
+             .select(_PID, _IDX, F.struct(g.alias("v")).alias("_g"), "_local_rn")
+             .join(ends, on=_PID, how="inner"))
+    per_part = edges.groupBy(_PID).agg(
+        F.max(F.when(F.col(_IDX) == F.col("_lo"), F.col("_g"))).getField("v").alias("_first"),
+        F.max(F.when(F.col(_IDX) == F.col("_hi"), F.col("_g"))).getField("v").alias("_last"),
+        F.max(F.when(F.col(_IDX) == F.col("_hi"), F.col("_local_rn"))).cast("long").alias("_last_run"),
     )
     run = Window.partitionBy("_last").orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
     prior = Window.orderBy(_PID)

@@ -75,3 +75,19 @@ def test_top_n_per_group_keeps_ties_for_third(spark):
     assert sorted(r.customer_id for r in got if r.province == "p") == ["a", "b", "c", "d"]
     assert [r.rank_in_province for r in got if r.province is None] == [1]
     assert "WindowGroupLimit" in plan_text(top_n_per_group(df), executed=False)
+
+
+def test_numbering_across_many_partitions(spark):
+    """With coalescing off, groups span several range partitions and the carried offsets are exercised."""
+    df = skewed_rows(spark, 6000)
+    order = [F.col("v").desc_nulls_last(), F.col("s").asc_nulls_last()]
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                             "spark.sql.shuffle.partitions": "16"}):
+        got = number_rows(df, "g", order, name="rn").collect()
+        positioned = with_global_position(df, order).collect()
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert sorted(r.position for r in positioned) == list(range(1, 6001))
+    by_pos = sorted(positioned, key=lambda r: r.position)
+    keys = [(-(r.v if r.v is not None else float("-inf")), r.s) for r in by_pos]
+    assert keys == sorted(keys)
