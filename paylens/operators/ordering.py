@@ -97,21 +97,26 @@ def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn"
     g = F.col(group)
     # groups only need to be contiguous: a leading hash gives the sort a distinctive prefix
     s = _range_sorted(df, [F.xxhash64(g).asc(), g.asc_nulls_first(), *order])
-    local = s.withColumn("_local_rn", F.row_number().over(
-        Window.partitionBy(_PID, group).orderBy(_IDX)))
-    # Each partition's first and last row, found by a hash aggregate of index
-    # extremes and a broadcast semi-join (at most two rows per partition),
-    # give its first group, last group and the length of its last group's run.
-    ends = local.groupBy(_PID).agg(F.min(_IDX).alias("_lo"), F.max(_IDX).alias("_hi"))
+    # Per partition: its first and last group (from its first and last row,
+    # found by a hash aggregate of index extremes and a broadcast semi-join)
+    # and how many rows its last group has there. All read the checkpointed
+    # rows directly; nothing here shuffles more than one row per partition,
+    # and the two per-partition tables are stored once for the branches that
+    # read them.
+    ends = materialize(s.groupBy(_PID).agg(F.min(_IDX).alias("_lo"), F.max(_IDX).alias("_hi")))
     edge_index = ends.select(F.col("_lo").alias(_IDX)).union(ends.select(F.col("_hi").alias(_IDX)))
-    edges = (local.join(F.broadcast(edge_index), on=_IDX, how="left_semi")
-             .select(_PID, _IDX, F.struct(g.alias("v")).alias("_g"), "_local_rn")
+    edges = (s.join(F.broadcast(edge_index), on=_IDX, how="left_semi")
+             .select(_PID, _IDX, F.struct(g.alias("v")).alias("_g"))
              .join(ends, on=_PID, how="inner"))
-    per_part = edges.groupBy(_PID).agg(
+    bounds = materialize(edges.groupBy(_PID).agg(
         F.max(F.when(F.col(_IDX) == F.col("_lo"), F.col("_g"))).getField("v").alias("_first"),
         F.max(F.when(F.col(_IDX) == F.col("_hi"), F.col("_g"))).getField("v").alias("_last"),
-        F.max(F.when(F.col(_IDX) == F.col("_hi"), F.col("_local_rn"))).cast("long").alias("_last_run"),
-    )
+    ))
+    last_runs = (s.select(_PID, g.alias("_grp"))
+                 .join(F.broadcast(bounds.select(_PID, "_last")), on=_PID, how="inner")
+                 .filter(F.col("_grp").eqNullSafe(F.col("_last")))
+                 .groupBy(_PID).agg(F.count(F.lit(1)).alias("_last_run")))
+    per_part = bounds.join(last_runs, on=_PID, how="inner")
     run = Window.partitionBy("_last").orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
     prior = Window.orderBy(_PID)
     chained = per_part.withColumn("_carried", F.sum("_last_run").over(run))
@@ -121,6 +126,7 @@ def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn"
                & F.lag(_PID).over(prior).isNotNull(),
                F.lag("_carried").over(prior)).otherwise(F.lit(0)).alias("_offset"),
     )
+    local = s.withColumn("_local_rn", F.row_number().over(Window.partitionBy(_PID, group).orderBy(_IDX)))
     joined = local.join(F.broadcast(offsets), on=_PID, how="inner")
     rn = F.col("_local_rn") + F.when(g.eqNullSafe(F.col("_first")), F.col("_offset")).otherwise(F.lit(0))
     return joined.select(*df.columns, rn.cast("int").alias(name))
