@@ -15,6 +15,7 @@ from paylens.streaming.jobs import rejected_events, valid_events
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed message decoded in batch: typed fields, key text and broker lineage."""
     return decode_messages(tables.messages(spark, data_dir))
 
 

@@ -9,6 +9,7 @@ from paylens.functions.money import exact_sum_decimal
 from paylens.operators import aggregates, ordering
 from paylens.operators.joins import enrich
 from paylens.operators.layout import redistribute
+from paylens.operators.versions import latest_transaction
 from paylens.plans import common
 from paylens.session import ensure_checkpoint_dir, reused
 
@@ -42,15 +43,17 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer of the mapped latest facts: transactions with an id, exact amount, SUCCESS count."""
     return aggregates.customer_totals(common.mapped(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_totals plus each customer's latest transaction (by time, ties to the larger id)."""
     return aggregates.customer_summary(common.mapped(spark, data_dir))
 
 
 def latest_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paylens.operators.versions import latest_transaction
+    """Each mapped customer's latest transaction by time, ties to the larger id."""
     return latest_transaction(common.mapped(spark, data_dir))
 
 
@@ -82,14 +85,17 @@ def province_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_province_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (yyyy-MM month of order_date, province) of mapped rows: rows, exact amount, SUCCESS count."""
     return aggregates.monthly_province_revenue(common.mapped(spark, data_dir))
 
 
 def unmapped_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer reference of the unmatched latest facts: rows, exact amount, first and last time."""
     return aggregates.unmatched_by_reference(common.unmapped(spark, data_dir))
 
 
 def daily_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (order_date, status) of the latest valid versions: rows and exact amount."""
     return aggregates.daily_status_totals(common.latest_transactions(spark, data_dir))
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "paylens",
+def build_session(master: str | None = "local[*]", app_name: str = "paylens",
                   shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution on, no UI."""
+    builder = SparkSession.builder.master(master) if master else SparkSession.builder
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

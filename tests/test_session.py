@@ -31,3 +31,10 @@ def test_spread_layout_refuses_too_many_folders(spark, monkeypatch):
     df = spark.range(30).withColumn("folder", (F.col("id") % 5).cast("string"))
     with pytest.raises(ValueError):
         layout.spread_for_files(df, ["folder"], 10)
+
+
+def test_command_line_lists_every_job(capsys):
+    from paylens.__main__ import main
+    main(["--list"])
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
+    assert {"batch_etl", "customer_summary", "stream_valid_events", "retry_report"} <= listed
