@@ -126,8 +126,14 @@ def stream_batch_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each micro-batch of valid events on the console (untruncated, 20 rows); return them."""
-    valid = jobs.valid_events(decode_messages(message_stream(spark, data_dir)))
+    """Show each micro-batch on the console (untruncated, 20 rows): valid events, then running totals.
+
+    Returns the valid events computed in batch from the same messages, since
+    the console keeps nothing to read back.
+    """
     base = run_dir(spark, "stream-console")
-    _drain(jobs.start_stream(valid, sink="console", checkpoint=f"{base}/checkpoint", num_rows=20))
+    valid = jobs.valid_events(decode_messages(message_stream(spark, data_dir)))
+    _drain(jobs.start_stream(valid, sink="console", checkpoint=f"{base}/events", num_rows=20))
+    _drain(jobs.start_stream(_status_totals_stream(spark, data_dir), sink="console", mode="complete",
+                             checkpoint=f"{base}/totals", num_rows=20))
     return jobs.valid_events(decode_messages(tables.messages(spark, data_dir)))
