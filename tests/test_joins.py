@@ -6,6 +6,8 @@ from paylens.plans.joining import SKEW_FACTOR, adaptive_join
 from tests.plans import count_of, plan_text
 from tests.rows import customers, multiset, transactions, tx_row
 
+# Made-up facts and customers: a hot id, null, blank, case, padding, orphan and tab references,
+# a customer with no name, one with no province, and one registered twice.
 FACT_ROWS = [tx_row(f"T{i}", "C1" if i % 3 else f"C{i % 7}", float(i + 1)) for i in range(60)] + [
     tx_row("T900", None, 1.0), tx_row("T901", "  ", 2.0), tx_row("T902", "c1", 3.0), tx_row("T903", " C1", 4.0),
     tx_row("T904", "X9", 5.0), tx_row("T905", "\t", 6.0)]

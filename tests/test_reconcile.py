@@ -3,6 +3,7 @@ from paylens.operators.joins import enrich
 from paylens.sources.files import write_parquet
 from tests.rows import customers, transactions, tx_row
 
+# Made-up transactions and customers covering versions, repeats, rejects, orphans and a re-registration.
 TX = [
     tx_row("T1", "C1", 10.0, u="2025-03-01 10:00:00"), tx_row("T1", "C1", 20.0, u="2025-03-01 11:00:00"),
     tx_row("T1", "C1", 20.0, u="2025-03-01 11:00:00"), tx_row("T2", "C2", 5.0), tx_row("T3", "", 5.0),

@@ -17,7 +17,8 @@ def event(tid, cid, amount, status, t="2025-02-01 10:00:00"):
                        "transaction_time": t, "updated_at": t, "order_date": t[:10]})
 
 
-# Three arrivals; the second carries no PENDING row, the third has a malformed message.
+# Three made-up arrivals; the second carries no PENDING row, the third has a deliberately
+# truncated message and a null one.
 BATCHES = [
     [("T1", event("T1", "C1", 10.0, "SUCCESS")), ("T2", event("T2", "C2", 0.33, "PENDING")),
      ("T3", event("T3", "", 4.0, "FAILED"))],

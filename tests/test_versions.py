@@ -4,6 +4,9 @@ from tests.plans import plan_text
 from tests.rows import transactions, tx_row
 
 
+# All rows here are made up (see tests.rows).
+
+
 def latest_of(spark, rows, partitions=1):
     df = transactions(spark, rows).repartition(partitions)
     return {r.transaction_id: r for r in keep_latest(valid_rows(df)).collect()}
