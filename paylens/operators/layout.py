@@ -32,6 +32,10 @@ def partition_row_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Largest (partition, folder) offsets table that balanced_for_files broadcasts.
+MAX_OFFSET_ROWS = 5_000_000
+
+
 def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file: int) -> DataFrame:
     """Lay rows out so a partitioned write makes the fewest files the row cap allows.
 
@@ -39,8 +43,11 @@ def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file
     local sort by folder and per-partition offsets), cut into chunks of
     max_rows_per_file, and each chunk is sent whole to one task. A folder
     with a third of all rows is therefore written by many tasks in parallel,
-    yet every file but the folder's last is full. The per-(partition,
-    folder) offsets table is bounded by partitions x folders.
+    yet every file but the folder's last is full; write with
+    maxRecordsPerFile = max_rows_per_file. The locally numbered rows are
+    checkpointed first (an eager job), as the offsets and the rows are two
+    branches that must see one layout. The per-(partition, folder) offsets
+    table is counted before it is broadcast (MAX_OFFSET_ROWS).
     """
     keys = [F.col(c) for c in partition_by]
     # checkpointed: the offsets and the rows must see the same partitions
@@ -57,6 +64,9 @@ def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file
         "_first_idx",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
     )
+    n_offsets = offsets.count()
+    if n_offsets > MAX_OFFSET_ROWS:
+        raise ValueError(f"{n_offsets} (partition, folder) pairs, over the {MAX_OFFSET_ROWS} limit")
     cond = [F.col("_part") == F.col("_o_part")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
     numbered = local.join(F.broadcast(offsets), on=cond, how="inner").select(
         *df.columns, (F.col("_offset") + F.col("_idx") - F.col("_first_idx")).alias("_n"))
