@@ -31,6 +31,17 @@ log = logging.getLogger(__name__)
 
 # Largest dimension, in measured bytes, that broadcast joins ship to tasks.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+# Most hot keys a salted or split join broadcasts (keys holding 1% of rows are at most 100).
+MAX_HOT_KEYS = 10_000
+
+
+def _bounded_keys(hot_keys: DataFrame, on: str) -> DataFrame:
+    """The distinct hot keys, stored once and counted so they may be broadcast."""
+    keys = materialize(hot_keys.select(F.col(hot_keys.columns[0]).alias(on)).distinct())
+    n = keys.count()
+    if n > MAX_HOT_KEYS:
+        raise ValueError(f"{n} hot keys, over the {MAX_HOT_KEYS} limit")
+    return keys
 
 
 def distinct_rows(dim: DataFrame) -> DataFrame:
@@ -165,8 +176,7 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: str = "customer_id", bucket
         salted_dim = replicate(dim, buckets, salt)
     else:
         flag = "_hot"
-        hot = F.broadcast(hot_keys.select(F.col(hot_keys.columns[0]).alias(on)).distinct()
-                          .withColumn(flag, F.lit(True)))
+        hot = F.broadcast(_bounded_keys(hot_keys, on).withColumn(flag, F.lit(True)))
         salted_fact = (fact.join(hot, on=on, how="left")
                        .withColumn(salt, F.when(F.col(flag), row_salt(fact.columns, buckets))
                                    .otherwise(F.lit(0)))
@@ -188,8 +198,8 @@ def split_hot_join(fact: DataFrame, dim: DataFrame, hot_keys: DataFrame, on: str
     construction (for example keys holding at least 1% of rows, hence at
     most 100); the broadcast dimension slice is counted before it is sent.
     """
-    # computed once (it is small by construction) and read by both branches
-    hot = F.broadcast(materialize(hot_keys.select(F.col(hot_keys.columns[0]).alias(on)).distinct()))
+    # computed once, counted, and read by both branches
+    hot = F.broadcast(_bounded_keys(hot_keys, on))
     hot_dim = dim.join(hot, on=on, how="left_semi")
     n_hot_dim = hot_dim.count()
     if n_hot_dim > max_hot_dim_rows:
