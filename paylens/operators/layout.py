@@ -27,7 +27,7 @@ def with_partition_id(df: DataFrame, name: str = "partition") -> DataFrame:
     return df.withColumn(name, F.spark_partition_id())
 
 
-def partition_row_counts(df: DataFrame) -> DataFrame:
+def partition_sizes(df: DataFrame) -> DataFrame:
     """Rows per (non-empty) partition of a DataFrame as it is laid out."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 

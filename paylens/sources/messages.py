@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paylens.functions.money import is_finite
 from paylens.sources.files import TIMESTAMP_TEXT
@@ -56,15 +57,16 @@ def publish(messages: DataFrame, brokers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
 
 
-def decode_messages(df: DataFrame) -> DataFrame:
+def decode_messages(df: DataFrame, schema: StructType = EVENT_JSON_SCHEMA) -> DataFrame:
     """Typed transaction fields, the key as text, and broker lineage.
 
     Fields are taken from the JSON by exact name; unknown fields are ignored.
     A quoted, absent or null amount is null. A null value, malformed JSON or
     anything other than a JSON object gives null for every field. Works on
-    batch and streaming DataFrames alike.
+    batch and streaming DataFrames alike. schema is the JSON body's schema
+    (times as text); it must have the seven transaction fields.
     """
-    event = F.from_json(F.col("value").cast("string"), EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    event = F.from_json(F.col("value").cast("string"), schema, {"mode": "PERMISSIVE"})
     return df.select(
         F.col("key").cast("string").alias("kafka_key"),
         event.alias("_event"),

@@ -25,7 +25,7 @@ def keyed(spark, n=5000):
 def test_round_robin_is_even_whatever_the_skew(spark):
     df = keyed(spark)
     out = layout.redistribute(df, n=8)
-    sizes = [r.rows for r in layout.partition_row_counts(out).collect()]
+    sizes = [r.rows for r in layout.partition_sizes(out).collect()]
     assert len(sizes) == 8 and max(sizes) <= math.ceil(df.count() / 8) + df.rdd.getNumPartitions()
 
 
