@@ -1,11 +1,11 @@
 """Run one job from the command line.
 
-    python -m paylens JOB DATA_DIR [--output PATH] [--rows N] [--master URL]
+    python -m paylens JOB DATA_DIR [--output PATH] [--rows N] [--explain] [--master URL]
 
 JOB is the name of a job function in paylens.plans (for example batch_etl,
 customer_summary or stream_valid_events); DATA_DIR holds the source tables.
 The result is shown (N rows, untruncated), or replaces the Parquet dataset at
-PATH. Use --list to see the jobs.
+PATH; --explain prints its physical plan instead. Use --list to see the jobs.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="replace this Parquet dataset with the result")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
     parser.add_argument("--master", default=None, help="Spark master, when not launched by spark-submit")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = _jobs()
@@ -51,7 +52,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)  # None keeps the master given by spark-submit
     result = jobs[args.job](spark, args.data_dir)
-    if args.output:
+    if args.explain:
+        result.explain(mode="formatted")
+    elif args.output:
         write_parquet(result, args.output)
     else:
         result.show(args.rows, truncate=False)
