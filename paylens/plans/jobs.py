@@ -36,31 +36,32 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
 
     One left join with a match marker is persisted and split into mapped and
     unmapped rows, so the scan, the version shuffle and the join run once for
-    all five outputs. The province
-    folders get about rows_per_file rows per file, however skewed the
-    provinces are.
+    all five outputs. The province folders get about rows_per_file rows per
+    file, however skewed the provinces are. The writes run concurrently, and
+    the ten verification counts run as one job of concurrent scalar subqueries.
     """
     out = out_dir.rstrip("/")
     latest = keep_latest(quality.valid_rows(tx))
     joined = joins.left_join_marked(latest, joins.distinct_rows(customers)).persist(StorageLevel.MEMORY_AND_DISK)
-    split = joins.split_marked(joined)
-    mapped = split.mapped
-    summary = aggregates.customer_summary(mapped).persist(StorageLevel.MEMORY_AND_DISK)
-    top_three = top_n_per_group(summary.select(
-        "customer_id", "customer_name", "province", "total_transactions", "total_amount", "success_count"))
-    by_province = layout.spread_for_files(mapped, [PARTITION_COLUMN], rows_per_file)
-    outputs = [  # name, rows as laid out for writing, partition columns, read-back schema, rows to count
-        ("valid_transactions", by_province, [PARTITION_COLUMN], mapped_read_schema(), mapped),
-        ("error_records", quality.rejected_rows(tx), None, None, None),
-        ("unmapped_records", split.unmapped, None, None, None),
-        ("customer_summary", summary, None, None, None),
-        ("province_top_three", top_three, None, None, None),
-    ]
+    summary = None
     try:
+        split = joins.split_marked(joined)
+        mapped = split.mapped
+        summary = aggregates.customer_summary(mapped).persist(StorageLevel.MEMORY_AND_DISK)
+        top_three = top_n_per_group(summary.select(
+            "customer_id", "customer_name", "province", "total_transactions", "total_amount", "success_count"))
+        by_province = layout.spread_for_files(mapped, [PARTITION_COLUMN], rows_per_file)
+        # name, rows as laid out for writing, partition columns, read-back schema, rows to count
+        # (the layout for writing only moves rows, so the mapped rows are counted instead)
+        outputs = [
+            ("valid_transactions", by_province, [PARTITION_COLUMN], mapped_read_schema(), mapped),
+            ("error_records", quality.rejected_rows(tx), None, None, None),
+            ("unmapped_records", split.unmapped, None, None, None),
+            ("customer_summary", summary, None, None, None),
+            ("province_top_three", top_three, None, None, None),
+        ]
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             list(pool.map(lambda o: files.write_parquet(o[1], f"{out}/{o[0]}", partition_by=o[2]), outputs))
-        # all ten counts in one job: scalar subqueries run concurrently
-        # the layout for writing only moves rows, so its rows are counted before it
         counts = [F.struct((rows if rows is not None else df).select(F.count(F.lit(1))).scalar().alias("rows"),
                            files.read_parquet(spark, f"{out}/{name}", schema)
                            .select(F.count(F.lit(1))).scalar().alias("read_back")).alias(name)
@@ -68,7 +69,8 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
         row = spark.range(1).select(*counts).first()
     finally:
         for cached in (summary, joined):
-            cached.unpersist()
+            if cached is not None:
+                cached.unpersist()
     report = [(name, row[name]["rows"], row[name]["read_back"], row[name]["rows"] == row[name]["read_back"])
               for name, *_ in outputs]
     return spark.createDataFrame(report, VERIFICATION_SCHEMA)
