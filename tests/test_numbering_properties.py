@@ -26,3 +26,23 @@ def test_number_rows_matches_window(spark, rows, partitions):
         Window.partitionBy("g").orderBy(*order))).collect()), key=repr)
     assert got == want
     assert positions == list(range(1, len(rows) + 1))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sizes=st.lists(st.integers(1, 400), min_size=1, max_size=4), cap=st.integers(7, 150),
+       parts=st.integers(1, 6))
+def test_balanced_layout_gives_exact_file_counts(spark, sizes, cap, parts):
+    import math
+    import tempfile
+
+    from paylens.operators.layout import balanced_for_files
+    from paylens.operators.reconcile import partition_inventory
+    from paylens.sources.files import write_parquet
+
+    # made-up folders: folder i holds sizes[i] rows
+    rows = [(f"f{i}", j) for i, n in enumerate(sizes) for j in range(n)]
+    df = spark.createDataFrame(rows, "folder string, j int").repartition(parts)
+    path = tempfile.mkdtemp(prefix="paylens-layout-") + "/out"
+    write_parquet(balanced_for_files(df, ["folder"], cap), path, partition_by=["folder"], max_rows_per_file=cap)
+    got = {r.folder: (r.rows, r.files) for r in partition_inventory(spark, path, "folder").collect()}
+    assert got == {f"f{i}": (n, math.ceil(n / cap)) for i, n in enumerate(sizes)}
