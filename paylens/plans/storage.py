@@ -28,7 +28,8 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions written as headered UTF-8 CSV and read back by position."""
     path = run_dir(spark, "csv-round-trip")
     files.write_csv(common.raw_transactions(spark, data_dir), path)
-    return files.read_csv(spark, path, TRANSACTION_SCHEMA)
+    # our own files: any value may hold a quoted line break, and each file is one write task's output
+    return files.read_csv(spark, path, TRANSACTION_SCHEMA, multi_line=True)
 
 
 def parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
 
     The header's names are ignored, so one file can be read under different
     column names. A field that does not parse as its type reads as null.
+    multi_line=True is needed when quoted values may contain line breaks (as
+    write_csv writes them); it reads each file in one task, so keep it off
+    for a single very large foreign file whose values have no line breaks.
     """
     options = dict(_CSV_COMMON, nullValue=_NULL_MARK, emptyValue="", enforceSchema="true",
                    mode="PERMISSIVE", multiLine=str(multi_line).lower())

@@ -46,3 +46,24 @@ def test_balanced_layout_gives_exact_file_counts(spark, sizes, cap, parts):
     write_parquet(balanced_for_files(df, ["folder"], cap), path, partition_by=["folder"], max_rows_per_file=cap)
     got = {r.folder: (r.rows, r.files) for r in partition_inventory(spark, path, "folder").collect()}
     assert got == {f"f{i}": (n, math.ceil(n / cap)) for i, n in enumerate(sizes)}
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc"),
+                                                             whitelist_characters="\t\n\r"), max_size=30))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=30))
+def test_csv_round_trip_keeps_any_text(spark, values):
+    import tempfile
+
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from paylens.sources.files import read_csv, write_csv
+
+    schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
+    df = spark.createDataFrame(values, schema)
+    path = tempfile.mkdtemp(prefix="paylens-csv-") + "/out"
+    write_csv(df, path)
+    back = read_csv(spark, path, schema, multi_line=True)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
