@@ -67,3 +67,36 @@ def test_csv_round_trip_keeps_any_text(spark, values):
     write_csv(df, path)
     back = read_csv(spark, path, schema, multi_line=True)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+AMOUNTS = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True, width=64),
+                    st.integers(-10**9, 10**9).map(lambda c: c / 100))
+ANY_TEXT = st.one_of(st.none(), st.text(max_size=20).filter(lambda t: "\x00" not in t))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(ANY_TEXT, ANY_TEXT, AMOUNTS, ANY_TEXT), min_size=1, max_size=25))
+def test_encoded_messages_decode_to_the_row(spark, values):
+    import datetime as dt
+    import math
+
+    from paylens.sources.messages import decode_messages, encode_messages
+    from paylens.sources.schemas import MESSAGE_SCHEMA, TRANSACTION_SCHEMA
+
+    when = dt.datetime(2025, 5, 6, 7, 8, 9, tzinfo=dt.timezone.utc)
+    # made-up transactions with arbitrary text; times fixed, one row without times
+    rows = [(tid, cid, amt, status, when if i % 2 else None, when, "2025-05-06") for i, (tid, cid, amt, status)
+            in enumerate(values)]
+    df = spark.createDataFrame(rows, TRANSACTION_SCHEMA)
+    landed = [(r.key, r.value, "t", 0, i, when) for i, r in enumerate(encode_messages(df).collect())]
+    decoded = decode_messages(spark.createDataFrame(landed, MESSAGE_SCHEMA)).collect()
+    back = sorted((tuple(r[c] for c in TRANSACTION_SCHEMA.fieldNames()) for r in decoded), key=repr)
+
+    def finite(x):
+        return x if x is not None and math.isfinite(x) else None
+
+    def naive(x):  # collected times are naive UTC wall-clock (the session zone is UTC)
+        return x.replace(tzinfo=None) if x is not None else None
+
+    want = sorted(((t, c, finite(a), s, naive(tt), naive(u), d) for t, c, a, s, tt, u, d in rows), key=repr)
+    assert back == want
