@@ -38,3 +38,17 @@ def test_command_line_lists_every_job(capsys):
     main(["--list"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
     assert {"batch_etl", "customer_summary", "stream_valid_events", "retry_report"} <= listed
+
+
+def test_measured_bytes_counts_text_and_fixed_columns(spark):
+    from paylens.operators.joins import measured_bytes
+    df = spark.createDataFrame([("ab", 1), ("Ẩ", 2), (None, 3)], "s string, n long")
+    # per row: 16 overhead + UTF-8 bytes of s + 8 for n
+    assert measured_bytes(df) == (16 + 2 + 8) + (16 + 3 + 8) + (16 + 0 + 8)
+
+
+def test_kafka_source_reports_a_missing_connector(spark):
+    from paylens.streaming.sources import kafka_stream
+    # no broker is contacted: without the connector the source cannot even be created
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_stream(spark, "broker.invalid:9092", "payments")
