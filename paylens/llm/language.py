@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.words import BLOCK, slices, text_bytes
+from paylens.llm.words import slices, text_bytes
 
+BLOCK = 1 << 20
 BUCKETS = 1 << 13
 SIZES = (2, 3, 4)
 BITS = 15

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from paylens.llm.decontamination import find_matches, words_hit
 from paylens.llm.language import fit_languages, identify
+from paylens.llm.line_duplicates import repeated_lines
 from paylens.llm.mixing import mix_sources
+from paylens.llm.near_duplicates import duplicate_classes
 from paylens.llm.quality_model import fit_rules, text_statistics
 from paylens.llm.quality_rules import clean_lines
 from paylens.llm.tables import id_remainder, stored, table
@@ -56,3 +58,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 3) == 1
     model = fit_languages(docs.where(~held_out))
     return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, named after the class's smallest document id."""
+    return duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line of the corpus within two edits."""
+    return repeated_lines(table(spark, data_dir, "documents"))

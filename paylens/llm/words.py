@@ -64,7 +64,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def _powers(n: int, _kept: dict = {}) -> tuple[np.ndarray, np.ndarray]:
+def position_powers(n: int, _kept: dict = {}) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the hash base up to n, and of its inverse."""
     if n > _kept.get("n", 0):
         size = max(n, BLOCK)
         pair = []
@@ -103,7 +104,7 @@ def words(column: pa.Array, codes: np.ndarray = BLANK_PARTED) -> Words:
         before, after = np.append(False, inside), np.append(inside, False)
         start = np.flatnonzero(after[:-1] & (cut[:-1] | ~before[:-1]))
         end = np.flatnonzero(before[1:] & (cut[1:] | ~after[1:])) + 1
-        power, inverse = _powers(len(code))
+        power, inverse = position_powers(len(code))
         total = np.append(np.uint64(0), np.cumsum(code * power[:len(code)], dtype=np.uint64))
         found.append((start + begin, end + begin, mixed((total[end] - total[start]) * inverse[start])))
         begin = stop
