@@ -14,7 +14,7 @@ that share a document id count as one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.linking import link_groups
+from paylens.llm.linking import id_filter, link_groups, passes
 from paylens.llm.tables import stored
 from paylens.llm.words import mixed, position_powers, slices
 
@@ -83,24 +83,44 @@ def postings(lines: list[str], edits: int) -> np.ndarray:
     return np.stack(found, axis=1)
 
 
+def new_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[dict[int, str]]:
+    """The long enough lines of text batches by id, Spark's xxhash64 of the line; most repeats are left out."""
+    seen: set[int] = set()
+    for batch in batches:
+        for part in slices(batch, "text", 1 << 20):
+            lines = {xxhash.xxh64_intdigest(line.encode(), 42): line for text in part.column("text").to_pylist()
+                     if text for line in text.split("\n") if len(line) >= min_chars}
+            new = {x: line for x, line in lines.items() if x not in seen}
+            if len(seen) > SEEN_LINES:
+                seen.clear()
+            seen.update(new)
+            if new:
+                yield new
+
+
+def line_texts(docs: DataFrame, wanted: DataFrame, min_chars: int) -> DataFrame:
+    """(id, line) of the wanted lines and a few others, each once."""
+    shared = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in new_lines(batches, min_chars):
+            ids = np.array(list(lines), np.uint64)
+            ids = ids[passes(shared.value, ids.view(np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array([lines[int(x)] for x in ids], pa.string())],
+                                             names=["id", "line"])
+
+    return docs.select("text").mapInArrow(found, "id long, line string").dropDuplicates(["id"])
+
+
 def line_postings(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """(key, id) of all lines long enough; a line's id is Spark's xxhash64 of it."""
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                lines = {xxhash.xxh64_intdigest(line.encode(), 42): line for text in part.column("text").to_pylist()
-                         if text for line in text.split("\n") if len(line) >= min_chars}
-                new = [x for x in lines if x not in seen]
-                if len(seen) > SEEN_LINES:  # only saves work; a line may post more than once
-                    seen.clear()
-                seen.update(new)
-                if new:
-                    keys = postings([lines[x] for x in new], edits)
-                    ids = np.repeat(np.array(new, np.uint64), keys.shape[1])
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids.view(np.int64))],
-                                                     names=["key", "id"])
+        for lines in new_lines(batches, min_chars):
+            keys = postings(list(lines.values()), edits)
+            ids = np.repeat(np.array(list(lines), np.uint64), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids.view(np.int64))],
+                                             names=["key", "id"])
 
     return docs.select("text").mapInArrow(posted, "key long, id long")
 
@@ -114,14 +134,8 @@ def line_table(docs: DataFrame) -> DataFrame:
 def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(id, class): the lines that have others within `edits`, and the smallest line id of their class."""
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "line-pairs")
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        texts = stored(docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= min_chars)
-                       .withColumn("id", F.xxhash64("line")).join(wanted, "id", "left_semi")
-                       .groupBy("id").agg(F.first("line").alias("line")), "line-texts")
-        both = (pairs.join(texts.withColumnsRenamed({"id": "a", "line": "of_a"}), "a")
-                .join(texts.withColumnsRenamed({"id": "b", "line": "of_b"}), "b"))
+    def comparer(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        texts = stored(line_texts(docs, ids, min_chars), "line-texts")
 
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -129,9 +143,14 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
                 keep = pa.array([within_edits(a, b, edits) for a, b in rows], pa.bool_())
                 yield batch.select(["a", "b"]).filter(keep)
 
-        return both.select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
+        def alike(pairs: DataFrame) -> DataFrame:
+            both = (pairs.join(texts.withColumnsRenamed({"id": "a", "line": "of_a"}).hint("merge"), "a")
+                    .join(texts.withColumnsRenamed({"id": "b", "line": "of_b"}).hint("merge"), "b"))
+            return both.select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
+
+        return alike
 
-    _, whole = link_groups(line_postings(docs, edits, min_chars), alike)
+    _, whole = link_groups(line_postings(docs, edits, min_chars), comparer)
     return whole.withColumnRenamed("component", "class")
 
 
@@ -171,6 +190,6 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     kept = F.filter(F.split(F.col(f"doc.{text}"), "\n"), lambda _, i: ~F.array_contains("_repeats", i))
     clean = F.when(F.col("_repeats").isNull(), F.col(f"doc.{text}")).otherwise(F.array_join(kept, "\n"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("_id"))
-    return (rows.join(found, F.col("_id").eqNullSafe(F.col("_of")), "left")
+    return (rows.join(found.hint("merge"), F.col("_id").eqNullSafe(F.col("_of")), "left")
             .where(F.col("_repeats").isNull() | clean.rlike(r"[^\x20\x09-\x0D]"))
             .select(*[(clean if c == text else F.col(f"doc.{c}")).alias(c) for c in docs.columns]))

@@ -1,11 +1,10 @@
 """Groups of similar things from candidate keys, without pairing everything that shares a key.
 
 Things that share a key are candidates. In each key group all members are first
-compared with one of them, its hub, so a group of n costs n - 1 comparisons. Only
-groups that then still fall into several components are compared further, with
-ever more hubs, until one component is left or every pair was compared. So no
-link between two components is lost, and groups of true copies never cost a pair
-each.
+compared with one of them, its hub, so a group of n costs n - 1 comparisons. A
+group that then still falls into several components gets further hubs, a few at
+a time, as long as that joins any components. Each key orders its members in
+its own way, so a member of many groups meets many different hubs.
 """
 
 from __future__ import annotations
@@ -19,11 +18,31 @@ from pyspark.sql import functions as F
 
 from paylens.llm.tables import stored
 
-FIRST_HUBS, MORE_HUBS = 1, 16
+MORE_HUBS = 4
+FILTER_BITS = 1 << 25
 
 
-def hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
-    """(key, a, b) for every member b of a key and each of the key's first `hubs` members a before it.
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the bit of every id set, and of few others while ids are few.
+
+    It lets a pass over all texts skip most that no one asks for, with no shuffle of texts.
+    """
+    bit = F.pmod("id", F.lit(FILTER_BITS))
+    parts = ids.groupBy((bit / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
+    whole = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.collect():
+        whole[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return whole
+
+
+def passes(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which ids have their bit set."""
+    bit = ids % FILTER_BITS
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def hub_pairs(members: DataFrame, skip: int, hubs: int) -> DataFrame:
+    """(key, a, b) for every member b of a key and each member a before it from place `skip` up to `hubs`.
 
     Rows arrive sorted, so a group passes through its task as a stream and only
     its hubs are held.
@@ -49,14 +68,14 @@ def hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
             start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             group = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(key))))
             place = np.arange(len(key)) - start[group]
-            count = np.where(old_rows, 0, np.minimum(place, hubs))
+            count = np.where(old_rows, 0, np.maximum(np.minimum(place, hubs) - skip, 0))
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(key, count)), pa.array(member[np.repeat(start[group], count) + within]),
+                [pa.array(np.repeat(key, count)), pa.array(member[np.repeat(start[group] + skip, count) + within]),
                  pa.array(np.repeat(member, count))], names=["key", "a", "b"])
             last_key, held = key[-1], member[start[-1]:start[-1] + hubs]
 
-    return (members.select("key", "id").repartition("key").sortWithinPartitions("key", "id")
+    return (members.select("key", "id").repartition("key").sortWithinPartitions("key", F.col("key").bitwiseXOR(F.col("id")))
             .mapInArrow(paired, "key long, a long, b long"))
 
 
@@ -78,31 +97,35 @@ def components(links: DataFrame) -> DataFrame:
             return labels.select("id", "component")
 
 
-def link_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def link_groups(members: DataFrame, comparer: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+                ) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) and components (id, component) among members (key, id).
 
-    `alike` gets distinct pairs (a, b) and returns those that are truly similar.
+    `comparer` gets all ids that have a candidate and returns a function from
+    distinct pairs (a, b) to those that are truly similar.
     """
-    groups = stored(hub_pairs(members, FIRST_HUBS), "candidates")
+    groups = stored(hub_pairs(members, 0, 1), "candidates")
+    ids = groups.select(F.col("a").alias("id")).union(groups.select("b")).distinct()
+    alike = comparer(ids)
     links = stored(alike(groups.select("a", "b").distinct()), "links")
-    whole, compared, hubs = components(links), FIRST_HUBS, MORE_HUBS
+    whole, compared = components(links), 1
     while True:
-        part = whole.select("id", "component")
-        labelled = (groups.join(part.withColumnsRenamed({"id": "a", "component": "of_a"}), "a", "left")
-                    .join(part.withColumnsRenamed({"id": "b", "component": "of_b"}), "b", "left")
-                    .select("key", "a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")))
-        open_ = (labelled.groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("of_a") != F.col("of_b")).alias("parted"))
+        labelled = groups
+        for side in ("a", "b"):
+            labelled = labelled.join(whole.withColumnsRenamed({"id": side, "component": f"of_{side}"}), side, "left")
+        parted = F.max(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
+        open_ = (labelled.groupBy("key").agg(F.count("*").alias("n"), parted.alias("parted"))
                  .where(F.col("parted") & (F.col("n") > compared)).select("key"))
-        left = stored(labelled.join(open_, "key", "left_semi"), "open-groups")
-        if left.isEmpty():
+        groups = stored(groups.join(open_, "key", "left_semi"), "open-groups")
+        if groups.isEmpty():
             return links, whole
-        again = left.select("key", F.col("a").alias("id")).union(left.select("key", F.col("b").alias("id"))).distinct()
-        pairs = hub_pairs(again, hubs).select("a", "b").distinct()
+        again = groups.select("key", F.col("a").alias("id")).union(groups.select("key", "b")).distinct()
+        pairs = hub_pairs(again, compared, compared + MORE_HUBS).select("a", "b").distinct()
         for side in ("a", "b"):
-            pairs = pairs.join(part.withColumnsRenamed({"id": side, "component": f"of_{side}"}), side, "left")
+            pairs = pairs.join(whole.withColumnsRenamed({"id": side, "component": f"of_{side}"}), side, "left")
         pairs = pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
         found = stored(alike(pairs), "links")
-        groups, compared, hubs = left.select("key", "a", "b"), hubs, hubs * MORE_HUBS
-        if not found.isEmpty():
-            links = links.union(found)
-            whole = components(links)
+        if found.isEmpty():
+            return links, whole
+        links, compared = links.union(found), compared + MORE_HUBS
+        whole = components(links)

@@ -158,5 +158,5 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], doc_id: str = "do
              .select(F.col("doc_id").alias("_taken_id"), F.sequence(F.lit(1), "copies").alias("_taken_copies")))
     columns = [F.col(f"doc.{c}") for c in docs.columns if c != "copy"]
     return (docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("_id"))
-            .join(taken, F.col("_id").eqNullSafe(F.col("_taken_id")))
+            .join(taken.hint("merge"), F.col("_id").eqNullSafe(F.col("_taken_id")))
             .select(*columns, F.explode("_taken_copies").alias("copy")))

@@ -14,14 +14,14 @@ and texts without a word are nobody's duplicate; rows with one id share a class.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.linking import link_groups
+from paylens.llm.linking import id_filter, link_groups, passes
 from paylens.llm.tables import stored
 from paylens.llm.words import mixed, slices, words
 
@@ -91,11 +91,13 @@ def fingerprints(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, size: in
     return docs.mapInArrow(signed, "id long, digest long, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """(id, shingles) with each document's distinct shingles as sorted 32-bit hashes."""
+def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """(id, shingles) of the wanted documents and a few others: distinct shingles as 32-bit hashes."""
+    shared = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(shared.value, batch.column("id").to_numpy(zero_copy_only=False))))
             for part in slices(batch, "text"):
                 text, element, _, _ = shingles(part.column("text"), size)
                 ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(part))))
@@ -104,7 +106,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
                     [part.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
                     names=["id", "shingles"])
 
-    return docs.mapInArrow(collected, "id long, shingles array<int>")
+    return docs.where("id IS NOT NULL").mapInArrow(collected, "id long, shingles array<int>")
 
 
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
@@ -118,16 +120,18 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = stored(marked.where("digest != 0 AND id IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("text_id"), F.min_by("bands", "id").alias("bands")), "texts")
     members = texts.select(F.explode("bands").alias("key"), F.col("text_id").alias("id"))
-    def alike(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = stored(shingle_sets(docs.join(wanted, "id", "left_semi"), size), "shingles")
-        both = (pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}), "a")
-                .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}), "b"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return both.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct()
-
-    links, whole = link_groups(members, alike)
+    def comparer(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        sets = stored(shingle_sets(docs, ids, size), "shingles")
+
+        def alike(pairs: DataFrame) -> DataFrame:
+            both = (pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}).hint("merge"), "a")
+                    .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}).hint("merge"), "b"))
+            common = F.size(F.array_intersect("of_a", "of_b"))
+            return both.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct()
+
+        return alike
+
+    links, whole = link_groups(members, comparer)
     degree = links.select(F.col("a").alias("text_id")).union(links.select("b")).groupBy("text_id").agg(
         F.count("*").alias("n_links"))
     classes = (texts.select("digest", "text_id").join(whole.withColumnRenamed("id", "text_id"), "text_id", "left")
