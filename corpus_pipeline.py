@@ -42,7 +42,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies."""
     copies = duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
