@@ -23,7 +23,7 @@ def _jobs() -> dict:
         module = importlib.import_module(f"paylens.plans.{module_name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "data_dir"]:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
                 found[name] = fn
     return found
 

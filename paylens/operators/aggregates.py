@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.money import exact_average, exact_sum, exact_sum_decimal, round_half_up
+from paylens.functions.money import MONEY, exact_average, exact_sum, exact_sum_decimal, round_half_up
 from paylens.functions.hashing import row_salt
 from paylens.operators.versions import expand_latest, latest_struct
 
@@ -47,6 +47,31 @@ def customer_summary(mapped: DataFrame, group: list[str] | None = None) -> DataF
     return expand_latest(agg)
 
 
+def measures_per_customer(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer measures of facts joined to customers, with the facts reduced before the join.
+
+    One row per fact customer reaches the join, so a hot customer is never a
+    hot join key. An id registered several times under one name and province
+    counts that many times, as in the join of the rows. total_amount is the
+    exact decimal and _latest the latest transaction; see customer_report.
+    """
+    reduced = facts.groupBy("customer_id").agg(
+        F.count("transaction_id").alias("total_transactions"), exact_sum_decimal("amount").alias("total_amount"),
+        F.count_if(F.col("status") == F.lit("SUCCESS")).alias("success_count"),
+        F.count(F.lit(1)).alias("_rows"), latest_struct())
+    people = customers.groupBy(*CUSTOMER_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
+    times = {c: (F.col(c) * F.col("_copies")).alias(c) for c in ("total_transactions", "success_count", "_rows")}
+    total = (F.col("total_amount") * F.col("_copies")).cast(MONEY).alias("total_amount")
+    return people.join(reduced, "customer_id").select(
+        *CUSTOMER_GROUP, times["total_transactions"], total, times["success_count"], times["_rows"], "_latest")
+
+
+def customer_report(measures: DataFrame, latest: bool = True) -> DataFrame:
+    """measures_per_customer for readers: the amount as a double, the latest transaction as columns."""
+    measures = measures.withColumn("total_amount", F.col("total_amount").cast("double")).drop("_rows")
+    return expand_latest(measures) if latest else measures.drop("_latest")
+
+
 def distinct_keys(df: DataFrame, columns: list[str] | str = "customer_id") -> DataFrame:
     """Distinct values of the columns, null included once."""
     cols = [columns] if isinstance(columns, str) else list(columns)

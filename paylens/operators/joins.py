@@ -10,13 +10,14 @@ Strategy guide at scale:
              broadcast; otherwise both sides shuffle and adaptive skew
              splitting divides oversized partitions.
   merge      force a sort-merge join (both sides shuffled and sorted).
-  broadcast  ship the dimension to every task after measuring its size;
-             beyond the limit it falls back to a shuffled join.
+  broadcast  ship the dimension to every task after measuring its size; for an
+             inner join, one over the limit is sent in slices under it.
 """
 
 from __future__ import annotations
 
-import logging
+import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,21 +28,13 @@ from paylens.functions.hashing import row_salt
 from paylens.functions.rules import blank
 from paylens.session import materialize
 
-log = logging.getLogger(__name__)
-
 # Largest dimension, in measured bytes, that broadcast joins ship to tasks.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-# Most hot keys a salted or split join broadcasts (keys holding 1% of rows are at most 100).
-MAX_HOT_KEYS = 10_000
 
 
-def _bounded_keys(hot_keys: DataFrame, on: str) -> DataFrame:
-    """The distinct hot keys, stored once and counted so they may be broadcast."""
-    keys = materialize(hot_keys.select(F.col(hot_keys.columns[0]).alias(on)).distinct())
-    n = keys.count()
-    if n > MAX_HOT_KEYS:
-        raise ValueError(f"{n} hot keys, over the {MAX_HOT_KEYS} limit")
-    return keys
+def _stored_keys(hot_keys: DataFrame, on: str) -> DataFrame:
+    """The distinct hot keys, computed once for the branches that read them."""
+    return materialize(hot_keys.select(F.col(hot_keys.columns[0]).alias(on)).distinct())
 
 
 def distinct_rows(dim: DataFrame) -> DataFrame:
@@ -94,13 +87,13 @@ def enrich(fact: DataFrame, dim: DataFrame, on: str | list[str] = "customer_id",
             return joined
         return joined.unionByName(fact.filter(junk), allowMissingColumns=True)
     if strategy == "broadcast":
-        size = measured_bytes(dim)
-        if size <= broadcast_limit:
-            right = F.broadcast(dim)
-        else:
-            log.warning("dimension measures %d bytes, over the %d byte broadcast limit; "
-                        "joining by shuffle instead", size, broadcast_limit)
-            right = dim.hint("merge")
+        slices = math.ceil(measured_bytes(dim) / broadcast_limit) or 1
+        if slices > 1 and how == "inner":  # a slice at a time, so that facts still never move
+            slice_of = F.pmod(F.xxhash64(*keys), F.lit(slices))
+            parts = [_ordered(fact.join(F.broadcast(dim.where(slice_of == i)), on=keys), fact, dim, keys)
+                     for i in range(slices)]
+            return reduce(DataFrame.unionByName, parts)
+        right = F.broadcast(dim) if slices == 1 else dim.hint("merge")
     elif strategy in ("merge", "shuffle_hash"):
         right = dim.hint(strategy)
     elif strategy == "auto":
@@ -176,7 +169,7 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: str = "customer_id", bucket
         salted_dim = replicate(dim, buckets, salt)
     else:
         flag = "_hot"
-        hot = F.broadcast(_bounded_keys(hot_keys, on).withColumn(flag, F.lit(True)))
+        hot = _stored_keys(hot_keys, on).withColumn(flag, F.lit(True))
         salted_fact = (fact.join(hot, on=on, how="left")
                        .withColumn(salt, F.when(F.col(flag), row_salt(fact.columns, buckets))
                                    .otherwise(F.lit(0)))
@@ -188,23 +181,19 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: str = "customer_id", bucket
     return _ordered(joined, fact, dim, [on])
 
 
-def split_hot_join(fact: DataFrame, dim: DataFrame, hot_keys: DataFrame, on: str = "customer_id",
-                   max_hot_dim_rows: int = 1_000_000) -> DataFrame:
+def split_hot_join(fact: DataFrame, dim: DataFrame, hot_keys: DataFrame, on: str = "customer_id") -> DataFrame:
     """Inner join that keeps hot keys out of the shuffle.
 
-    Facts whose key is in hot_keys join the dimension rows of those keys by
-    broadcast, so they never move; the rest join by a shuffled sort-merge
+    Facts whose key is in hot_keys join the few dimension rows of those keys,
+    which Spark broadcasts by their measured size, so they do not move; the rest join by a shuffled sort-merge
     join; the two results are combined. hot_keys must be small by
     construction (for example keys holding at least 1% of rows, hence at
-    most 100); the broadcast dimension slice is counted before it is sent.
+    most 100).
     """
     # computed once, counted, and read by both branches
-    hot = F.broadcast(_bounded_keys(hot_keys, on))
+    hot = _stored_keys(hot_keys, on)
     hot_dim = dim.join(hot, on=on, how="left_semi")
-    n_hot_dim = hot_dim.count()
-    if n_hot_dim > max_hot_dim_rows:
-        raise ValueError(f"{n_hot_dim} dimension rows for hot keys, over the {max_hot_dim_rows} limit")
-    hot_part = fact.join(hot, on=on, how="left_semi").join(F.broadcast(hot_dim), on=on, how="inner")
+    hot_part = fact.join(hot, on=on, how="left_semi").join(hot_dim, on=on, how="inner")
     cold_part = fact.join(hot, on=on, how="left_anti").join(dim.hint("merge"), on=on, how="inner")
     return _ordered(hot_part, fact, dim, [on]).unionByName(_ordered(cold_part, fact, dim, [on]))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from paylens.session import materialize
 
@@ -32,8 +33,10 @@ def partition_sizes(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Largest (partition, folder) offsets table that balanced_for_files broadcasts.
-MAX_OFFSET_ROWS = 5_000_000
+def _one_default_folder(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Empty partition values as null: a partitioned write puts both into its default folder."""
+    texts = [f.name for f in df.schema.fields if f.name in partition_by and f.dataType == StringType()]
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}) if texts else df
 
 
 def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file: int) -> DataFrame:
@@ -46,9 +49,9 @@ def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file
     yet every file but the folder's last is full; write with
     maxRecordsPerFile = max_rows_per_file. The locally numbered rows are
     checkpointed first (an eager job), as the offsets and the rows are two
-    branches that must see one layout. The per-(partition, folder) offsets
-    table is counted before it is broadcast (MAX_OFFSET_ROWS).
+    branches that must see one layout.
     """
+    df = _one_default_folder(df, partition_by)
     keys = [F.col(c) for c in partition_by]
     # checkpointed: the offsets and the rows must see the same partitions
     local = materialize(df.sortWithinPartitions(*partition_by)
@@ -64,26 +67,17 @@ def balanced_for_files(df: DataFrame, partition_by: list[str], max_rows_per_file
         "_first_idx",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
     )
-    n_offsets = offsets.count()
-    if n_offsets > MAX_OFFSET_ROWS:
-        raise ValueError(f"{n_offsets} (partition, folder) pairs, over the {MAX_OFFSET_ROWS} limit")
     cond = [F.col("_part") == F.col("_o_part")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-    numbered = local.join(F.broadcast(offsets), on=cond, how="inner").select(
+    numbered = local.join(offsets, on=cond, how="inner").select(
         *df.columns, (F.col("_offset") + F.col("_idx") - F.col("_first_idx")).alias("_n"))
     chunk = F.floor(F.col("_n") / F.lit(max_rows_per_file))
     return numbered.repartition(*keys, chunk).drop("_n")
 
 
-# Folder sizes are broadcast to place rows; a partitioned write with more
-# folders than this is a layout error, not something to spread.
-MAX_OUTPUT_FOLDERS = 100_000
-
-
 def spread_for_files(df: DataFrame, partition_by: list[str], target_rows_per_file: int) -> DataFrame:
     """Lay rows out so each output folder is written as about rows/target files.
 
-    Folder sizes come from one aggregate (one row per folder, checked against
-    MAX_OUTPUT_FOLDERS before it is broadcast). A folder of n rows is split
+    Folder sizes come from one aggregate (one row per folder). A folder of n rows is split
     over ceil(n / (0.9 * target)) hash buckets of its rows, and each bucket
     goes to one task: a hot folder is written by many tasks, a small one by
     one task, and no task writes a file for every folder. Cheaper than
@@ -91,10 +85,8 @@ def spread_for_files(df: DataFrame, partition_by: list[str], target_rows_per_fil
     sizes that vary by a few percent. Evaluate df once (persist it) if it is
     expensive, since the sizes read it too.
     """
+    df = _one_default_folder(df, partition_by)
     sizes = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_folder_rows"))
-    n_folders = sizes.count()
-    if n_folders > MAX_OUTPUT_FOLDERS:
-        raise ValueError(f"{n_folders} output folders, over the {MAX_OUTPUT_FOLDERS} limit")
     renamed = {c: f"_f{i}" for i, c in enumerate(partition_by)}
     buckets = sizes.select(
         *[F.col(c).alias(a) for c, a in renamed.items()],
@@ -102,6 +94,6 @@ def spread_for_files(df: DataFrame, partition_by: list[str], target_rows_per_fil
         .cast("long").alias("_buckets"),
     )
     cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-    placed = df.join(F.broadcast(buckets), on=cond, how="inner")
+    placed = df.join(buckets, on=cond, how="inner")
     bucket = F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))
     return placed.repartition(*[F.col(c) for c in partition_by], bucket).select(*df.columns)

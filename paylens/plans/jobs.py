@@ -14,7 +14,7 @@ from paylens.operators.versions import keep_latest
 from paylens.plans import common
 from paylens.operators.ordering import top_n_per_group
 from paylens.plans.storage import PARTITION_COLUMN, mapped_read_schema
-from paylens.session import materialize, run_dir
+from paylens.session import materialize, output_dir
 from paylens.sources import files
 
 VERIFICATION_SCHEMA = StructType([
@@ -43,13 +43,15 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
     out = out_dir.rstrip("/")
     latest = keep_latest(quality.valid_rows(tx))
     joined = joins.left_join_marked(latest, joins.distinct_rows(customers)).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = None
+    exact = None
     try:
         split = joins.split_marked(joined)
         mapped = split.mapped
-        summary = aggregates.customer_summary(mapped).persist(StorageLevel.MEMORY_AND_DISK)
-        top_three = top_n_per_group(summary.select(
-            "customer_id", "customer_name", "province", "total_transactions", "total_amount", "success_count"))
+        exact = aggregates.measures_per_customer(latest, joins.distinct_rows(customers)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        summary = aggregates.customer_report(exact)
+        top_three = top_n_per_group(exact.drop("_rows", "_latest")).withColumn(
+            "total_amount", F.col("total_amount").cast("double"))
         by_province = layout.spread_for_files(mapped, [PARTITION_COLUMN], rows_per_file)
         # name, rows as laid out for writing, partition columns, read-back schema, rows to count
         # (the layout for writing only moves rows, so the mapped rows are counted instead)
@@ -68,7 +70,7 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
                   for name, df, _, schema, rows in outputs]
         row = spark.range(1).select(*counts).first()
     finally:
-        for cached in (summary, joined):
+        for cached in (exact, joined):
             if cached is not None:
                 cached.unpersist()
     report = [(name, row[name]["rows"], row[name]["read_back"], row[name]["rows"] == row[name]["read_back"])
@@ -76,10 +78,10 @@ def run_batch(spark: SparkSession, tx: DataFrame, customers: DataFrame, out_dir:
     return spark.createDataFrame(report, VERIFICATION_SCHEMA)
 
 
-def batch_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning pipeline over the source tables, into a fresh output folder."""
+def batch_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning pipeline over the source tables; out_dir, or batch-etl in the work folder, gets the datasets."""
     return run_batch(spark, common.raw_transactions(spark, data_dir), common.raw_customers(spark, data_dir),
-                     run_dir(spark, "batch-etl"))
+                     out_dir or output_dir(spark, "batch-etl"))
 
 
 UNMAPPED_ORDER_COLUMNS = ["order_id", "customer_id", "amount", "status", "order_time"]
@@ -109,9 +111,10 @@ def run_join_audit(spark: SparkSession, orders: DataFrame, customers: DataFrame,
         marked.unpersist()
 
 
-def join_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw join audit over the source tables, with orders named as such."""
+def join_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The raw join audit over the source tables; out_dir, or join-audit in the work folder, gets the orders."""
     orders = (common.raw_transactions(spark, data_dir)
               .withColumnRenamed("transaction_id", "order_id")
               .withColumnRenamed("transaction_time", "order_time"))
-    return run_join_audit(spark, orders, common.raw_customers(spark, data_dir), run_dir(spark, "join-audit"))
+    return run_join_audit(spark, orders, common.raw_customers(spark, data_dir), 
+                          out_dir or output_dir(spark, "join-audit"))

@@ -19,13 +19,6 @@ log = logging.getLogger(__name__)
 SALT_BUCKETS = 8
 HOT_KEY_MIN_SHARE = 0.01
 
-# Runtime skew splitting: a join partition counts as skewed when it is over
-# SKEW_FACTOR times the median and over the threshold; it is split into
-# pieces near the advisory size. Broadcasting is off so the split is used.
-SKEW_FACTOR = 2
-SKEW_THRESHOLD = "1MB"
-SKEW_ADVISORY = "2MB"
-
 
 def _facts_and_customers(spark: SparkSession, data_dir: str):
     return common.raw_transactions(spark, data_dir), common.customer_dimension(spark, data_dir)
@@ -94,7 +87,7 @@ def adaptive_join(spark: SparkSession, data_dir: str) -> DataFrame:
     The settings live on a child session (see skew_session), so they apply
     when the returned DataFrame runs and never leak into other jobs.
     """
-    local = skew_session(spark, factor=SKEW_FACTOR, threshold=SKEW_THRESHOLD, advisory=SKEW_ADVISORY)
+    local = skew_session(spark)
     fact = common.valid_transactions(local, data_dir)
     dim = common.customer_dimension(local, data_dir)
     return joins.enrich(fact, dim, strategy="merge")
@@ -122,13 +115,12 @@ def study_skewed_join(fact: DataFrame, dim: DataFrame, adaptive: DataFrame,
     """
     plain = joins.enrich(fact, dim, strategy="merge")
     salted = joins.salted_join(fact, dim, buckets=buckets)
-    parts = [df.agg(F.count(F.lit(1)).alias("rows"), exact_sum_decimal("amount").alias("total"))
-             .select(F.lit(name).alias("strategy"), "rows", F.col("total").cast("double").alias("total_amount"))
-             for name, df in (("plain", plain), ("salted", salted), ("adaptive", adaptive))]
-    agreement = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    results = {(r.rows, r.total_amount) for r in agreement.collect()}
-    if len(results) != 1:
-        raise AssertionError(f"join strategies disagree: {agreement.collect()}")
+    # each total runs in its own join's session, so the third is split at run time
+    measured = [(name, *df.agg(F.count(F.lit(1)), exact_sum_decimal("amount")).first())
+                for name, df in (("plain", plain), ("salted", salted), ("adaptive", adaptive))]
+    if len({(rows, total) for _, rows, total in measured}) != 1:
+        raise AssertionError(f"join strategies disagree: {measured}")
+    agreement = fact.sparkSession.createDataFrame(measured, "strategy string, rows long, total_amount decimal(38,2)")
     return SkewStudy(
         province_totals=province_join_totals(plain),
         agreement=agreement,
@@ -149,7 +141,7 @@ def skew_join_study(spark: SparkSession, data_dir: str) -> DataFrame:
     study = study_skewed_join(fact, dim, adaptive_join(spark, data_dir))
     hot, loads = study.hot_key.first(), study.partition_loads.first()
     if hot is not None and loads is not None:
-        log.info("hot key %r holds %d rows (%.1f%%); largest of %d partitions holds %.1f%%",
+        log.warning("hot key %r holds %d rows (%.1f%%); largest of %d partitions holds %.1f%%",
                  hot["customer_id"], hot["rows"], 100 * hot["share"], loads["partitions"],
                  100 * loads["largest_share"])
     return study.province_totals

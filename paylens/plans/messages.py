@@ -31,8 +31,8 @@ def message_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary computed from the message log's latest valid versions."""
     facts = message_latest_versions(spark, data_dir)
-    mapped = joins.enrich(facts, common.customer_dimension(spark, data_dir), how="inner")
-    return aggregates.customer_summary(mapped)
+    return aggregates.customer_report(
+        aggregates.measures_per_customer(facts, common.customer_dimension(spark, data_dir)))
 
 
 def keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from paylens.functions.money import exact_sum_decimal
 from paylens.operators import aggregates, ordering
 from paylens.operators.joins import enrich
 from paylens.operators.layout import redistribute
-from paylens.operators.versions import latest_transaction
+from paylens.operators.versions import expand_latest
 from paylens.plans import common
 from paylens.session import ensure_checkpoint_dir, reused
 
@@ -42,32 +42,48 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.distinct_keys(common.raw_transactions(spark, data_dir), "customer_id")
 
 
+def _customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.measures_per_customer(common.latest_transactions(spark, data_dir),
+                                            common.customer_dimension(spark, data_dir))
+
+
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer of the mapped latest facts: transactions with an id, exact amount, SUCCESS count."""
-    return aggregates.customer_totals(common.mapped(spark, data_dir))
+    return aggregates.customer_report(_customer_measures(spark, data_dir), latest=False)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_totals plus each customer's latest transaction (by time, ties to the larger id)."""
-    return aggregates.customer_summary(common.mapped(spark, data_dir))
+    return aggregates.customer_report(_customer_measures(spark, data_dir))
 
 
 def latest_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mapped customer's latest transaction by time, ties to the larger id."""
-    return latest_transaction(common.mapped(spark, data_dir))
+    latest = expand_latest(_customer_measures(spark, data_dir))
+    return latest.drop("total_transactions", "total_amount", "success_count", "_rows")
 
 
 def top_customers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest customers by total amount in each province, ties sharing a rank."""
-    return ordering.top_n_per_group(customer_totals(spark, data_dir), n=TOP_N_PER_PROVINCE)
+    exact = _customer_measures(spark, data_dir).drop("_rows", "_latest")
+    ranked = ordering.top_n_per_group(exact, n=TOP_N_PER_PROVINCE)
+    return ranked.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the largest total amount."""
     order = [F.col("total_amount").desc_nulls_last(), F.col("customer_id").asc_nulls_first(),
              F.col("customer_name").asc_nulls_first(), F.col("province").asc_nulls_first()]
-    top = ordering.top_k(customer_totals(spark, data_dir), order, k=TOP_CUSTOMERS)
-    return top.withColumn("position", F.col("position").cast("int"))
+    top = ordering.top_k(_customer_measures(spark, data_dir).drop("_rows", "_latest"), order, k=TOP_CUSTOMERS)
+    return top.withColumns({"position": F.col("position").cast("int"), "total_amount": F.col("total_amount").cast("double")})
+
+
+def _customer_province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and exact amount of valid facts per (customer_id, province), reduced before the join."""
+    measures = aggregates.measures_per_customer(common.valid_transactions(spark, data_dir),
+                                                common.customer_dimension(spark, data_dir))
+    return measures.groupBy("customer_id", "province").agg(
+        F.sum("_rows").alias("n_tx"), F.sum("total_amount").alias("_total"))
 
 
 def _valid_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +92,9 @@ def _valid_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid facts joined to customers, totalled per (customer, province), then per province."""
-    return aggregates.rollup_totals(_valid_joined(spark, data_dir), ["customer_id", "province"], ["province"])
+    return _customer_province_totals(spark, data_dir).groupBy("province").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("n_tx").alias("n_tx"),
+        F.sum("_total").cast("double").alias("total_amount"))
 
 
 def province_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +146,7 @@ def cache_reuse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, after which the cached totals are released.
     """
     ensure_checkpoint_dir(spark)
-    totals = (_valid_joined(spark, data_dir)
-              .groupBy("customer_id", "province")
-              .agg(F.count(F.lit(1)).alias("n_tx"), exact_sum_decimal("amount").alias("_total")))
+    totals = _customer_province_totals(spark, data_dir)
     with reused(totals) as per_customer:
         group_count = per_customer.agg(
             F.lit("group_count").alias("result"),

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paylens.operators import layout, quality, reconcile
 from paylens.plans import common
-from paylens.session import run_dir
+from paylens.session import output_dir, run_dir
 from paylens.sources import files, messages
 from paylens.sources.schemas import CUSTOMER_SCHEMA, TRANSACTION_SCHEMA
 
@@ -66,28 +66,28 @@ def write_mapped_by_province(spark: SparkSession, data_dir: str, path: str,
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped rows written with one folder per province, read back (province as text)."""
-    path = run_dir(spark, "mapped-by-province")
+    path = output_dir(spark, "mapped-by-province")
     write_mapped_by_province(spark, data_dir, path)
     return files.read_parquet(spark, path, mapped_read_schema())
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders of the province-partitioned dataset, with the rows and files in each."""
-    path = run_dir(spark, "mapped-by-province")
+    path = output_dir(spark, "province-inventory")
     write_mapped_by_province(spark, data_dir, path)
     return reconcile.partition_inventory(spark, path, PARTITION_COLUMN, mapped_read_schema())
 
 
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province folders written with at most 100,000 rows per file and no needless small files."""
-    path = run_dir(spark, "mapped-compact")
+    path = output_dir(spark, "mapped-compact")
     write_mapped_by_province(spark, data_dir, path, max_rows_per_file=MAX_ROWS_PER_FILE)
     return reconcile.partition_inventory(spark, path, PARTITION_COLUMN, mapped_read_schema())
 
 
 def write_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows written to Parquet, then counted back."""
-    path = run_dir(spark, "error-records")
+    path = output_dir(spark, "error-records")
     rejected = quality.rejected_rows(common.raw_transactions(spark, data_dir))
     files.write_parquet(rejected, path)
     return reconcile.verify_write(spark, rejected, path)

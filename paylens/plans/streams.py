@@ -22,10 +22,12 @@ from paylens.streaming.sources import landed_stream
 TOTALS_COLUMNS = ["status", "transaction_count", "total_amount", "avg_amount"]
 
 
-def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed topic as a stream: a folder of message files, or one file in the data folder."""
     path = tables.table_path(data_dir, tables.MESSAGES)
-    if os.path.isfile(path):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isFile():
         return landed_stream(spark, data_dir, file_glob=os.path.basename(path),
                              max_files_per_trigger=max_files_per_trigger)
     return landed_stream(spark, path, max_files_per_trigger=max_files_per_trigger)

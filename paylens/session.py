@@ -59,6 +59,11 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, label: str) -> str:
+    """The standing folder of a job's datasets under the work root; each run replaces what is in it."""
+    return f"{work_root(spark)}/{label}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: register the work root if nothing is set."""
     if not spark.sparkContext.getCheckpointDir():
@@ -112,27 +117,33 @@ def reused(df, level=None):
         stored.unpersist()
 
 
-def skew_session(spark: SparkSession, factor: float = 2, threshold: str = "1MB", advisory: str = "2MB",
-                 broadcast: bool = False) -> SparkSession:
+def skew_session(spark: SparkSession, factor: float | None = None, threshold: str | None = None,
+                 advisory: str | None = None, broadcast: bool = False) -> SparkSession:
     """A child session that splits oversized join partitions at run time.
 
     A join partition over `factor` times the median and over `threshold` is
-    split into pieces near `advisory` bytes. The settings live on the child
-    session (which shares the cluster and cached data), so they apply to
-    DataFrames built from it and never leak into the caller's session.
+    split into pieces near `advisory` bytes; what is not given stays as the
+    caller's session has it. The settings live on the child session (which
+    shares the cluster and cached data) and never leak into the caller's.
     """
-    child = spark.newSession()
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": str(factor),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": threshold,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    child, prefix = spark.newSession(), "spark.sql.adaptive."
+    given = {
+        "skewJoin.skewedPartitionFactor": factor,
+        "skewJoin.skewedPartitionThresholdInBytes": threshold,
+        "advisoryPartitionSizeInBytes": advisory,
+    }
+    settings = {prefix + key: spark.conf.get(prefix + key) if value is None else str(value)
+                for key, value in given.items()}
+    settings |= {
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+        "spark.sql.session.timeZone": spark.conf.get("spark.sql.session.timeZone"),
+        prefix + "enabled": "true",
+        prefix + "skewJoin.enabled": "true",
+        # totals after the join must not keep Spark from splitting it
+        prefix + "forceOptimizeSkewedJoin": "true",
     }
     if not broadcast:
-        settings["spark.sql.adaptive.autoBroadcastJoinThreshold"] = "-1"
-        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+        settings |= {prefix + "autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         child.conf.set(key, value)
     return child

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from paylens.functions.money import is_finite
 from paylens.sources.files import TIMESTAMP_TEXT
 from paylens.sources.schemas import EVENT_JSON_SCHEMA, LINEAGE_COLUMNS, TRANSACTION_COLUMNS
 
+# Only standard JSON: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Accepted event time texts: 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ss',
 # each with an optional trailing Z, always read as UTC.
 _EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})Z?$"
@@ -27,16 +29,13 @@ def parse_event_time(c: str | Column) -> Column:
                   F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
-def encode_messages(df: DataFrame, key: str = "transaction_id", limit: int | None = None) -> DataFrame:
+def encode_messages(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One message per row: key is the UTF-8 id (null if null or empty), value UTF-8 JSON.
 
     Amounts are JSON numbers, with null, NaN or infinite amounts written as
     null; times are 'yyyy-MM-dd HH:mm:ss' in UTC; null fields are written as
-    JSON null rather than left out. limit publishes only the first rows (a
-    small trial send); by default every row is encoded.
+    JSON null rather than left out.
     """
-    if limit is not None:
-        df = df.limit(limit)
     fields = [
         F.when(is_finite("amount"), F.col("amount")).alias("amount") if name == "amount" else F.col(name)
         for name in TRANSACTION_COLUMNS
@@ -66,7 +65,11 @@ def decode_messages(df: DataFrame, schema: StructType = EVENT_JSON_SCHEMA) -> Da
     batch and streaming DataFrames alike. schema is the JSON body's schema
     (times as text); it must have the seven transaction fields.
     """
-    event = F.from_json(F.col("value").cast("string"), schema, {"mode": "PERMISSIVE"})
+    # Read as the one element of an array: text after the object, or a second object, then breaks the
+    # array instead of being passed over.
+    whole = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    events = F.from_json(whole, ArrayType(schema), STRICT_JSON)
+    event = F.when(F.size(events) == 1, F.get(events, F.lit(0)))
     return df.select(
         F.col("key").cast("string").alias("kafka_key"),
         event.alias("_event"),

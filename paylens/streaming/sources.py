@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.sources.schemas import MESSAGE_SCHEMA
 
+# Spark's file stream skips files much older than the newest it has read; no landed file may be skipped.
+OLDEST_FILE = "36500d"
+
 
 def kafka_stream(spark: SparkSession, brokers: str, topic: str, starting_offsets: str = "earliest",
                  fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -29,12 +32,14 @@ def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     """Messages landed from the broker as Parquet files, read as a stream.
 
     New files in the folder become new micro-batches; the checkpoint records
-    which files were read, so a restart resumes after them. The first run
-    reads every file present (the file source's equivalent of the earliest
+    which files were read, so a restart resumes after them, and a file is read
+    however old its modification time is (a backfill keeps old times). All
+    files waiting make up one micro-batch unless max_files_per_trigger is set.
+    The first run reads every file present (the file source's equivalent of the earliest
     offset); latest_first=True processes the newest files first. file_glob
     limits the files considered.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", OLDEST_FILE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

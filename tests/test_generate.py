@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from paylens.sources.generate import generate_customers, generate_transactions, inject_defects
+from paylens.sources.schemas import CUSTOMER_SCHEMA, TRANSACTION_COLUMNS
 from tests.rows import transactions, tx_row
 
 
@@ -22,7 +23,8 @@ def test_inject_defects_rules(spark):
 
 def test_generated_tables(spark):
     c = generate_customers(spark, 100)
-    assert c.count() == 100 and c.select("province").distinct().count() == 5
+    assert c.schema.names == CUSTOMER_SCHEMA.names and c.select("customer_id").distinct().count() == 100
     t = generate_transactions(spark, 20000, 100, partitions=4, hot_share=0.6)
-    share = t.filter(F.col("customer_id") == "C00000").count() / 20000
-    assert 0.55 < share < 0.65 and t.filter("amount < 10000 OR amount >= 5010000").count() == 0
+    assert t.schema.names == TRANSACTION_COLUMNS
+    share = t.filter(F.col("customer_id") == "C000000000").count() / 20000
+    assert 0.55 < share < 0.65 and t.filter("amount < 10000 OR amount > 5000000").count() == 0

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators import joins
 from paylens.operators.reconcile import join_audit
-from paylens.plans.joining import SKEW_FACTOR, adaptive_join
+from paylens.plans.joining import adaptive_join
 from tests.plans import count_of, plan_text
 from tests.rows import customers, multiset, transactions, tx_row
 
@@ -65,9 +65,11 @@ def test_broadcast_strategy_does_not_move_facts(spark):
     assert count_of(text, "ShuffleExchange") + count_of(text, "Exchange hashpartitioning") <= 1
 
 
-def test_broadcast_over_the_limit_falls_back_to_a_shuffle(spark):
-    text = plan_text(joins.enrich(facts(spark), dim(spark), strategy="broadcast", broadcast_limit=10))
-    assert "SortMergeJoin" in text
+def test_broadcast_over_the_limit_sends_slices(spark):
+    sliced = joins.enrich(facts(spark), dim(spark), strategy="broadcast", broadcast_limit=10)
+    text = plan_text(sliced)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert multiset(sliced) == multiset(joins.enrich(facts(spark), dim(spark), strategy="merge"))
 
 
 def test_hot_rows_spread_over_salts(spark):
@@ -114,11 +116,12 @@ def test_join_audit_reports_duplicate_dimension_ids(spark):
 
 
 def test_adaptive_join_settings_do_not_leak(spark, small_dir):
-    before = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor")
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    before = spark.conf.get(key)
     joined = adaptive_join(spark, small_dir)
     assert joined.count() > 0
-    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == before
-    assert float(joined.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor")) == SKEW_FACTOR
+    assert spark.conf.get(key) == before == "false"
+    assert joined.sparkSession.conf.get(key) == "true"
 
 
 def test_skew_study_strategies_agree(spark, small_dir):

@@ -26,11 +26,13 @@ def test_materialize_cuts_lineage(spark):
     assert kept.count() == 100 and kept.agg(F.sum("x")).first()[0] == 9900
 
 
-def test_spread_layout_refuses_too_many_folders(spark, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_OUTPUT_FOLDERS", 2)
-    df = spark.range(30).withColumn("folder", (F.col("id") % 5).cast("string"))
-    with pytest.raises(ValueError):
-        layout.spread_for_files(df, ["folder"], 10)
+def test_null_and_empty_values_fill_one_folder_together(spark, scratch):
+    rows = spark.range(194).withColumn("folder", F.when(F.col("id") % 2 == 0, "").when(F.col("id") % 3 == 0, "a"))
+    laid_out = layout.balanced_for_files(rows, ["folder"], 50)
+    files = laid_out.groupBy("folder", F.spark_partition_id().alias("task")).count()
+    default = rows.where("folder IS NULL OR folder = ''").count()
+    assert files.where("folder = ''").count() == 0
+    assert files.where("folder IS NULL").agg(F.sum(F.ceil(F.col("count") / 50))).first()[0] == -(-default // 50)
 
 
 def test_command_line_lists_every_job(capsys):
