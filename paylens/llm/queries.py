@@ -13,6 +13,8 @@ from paylens.llm.near_duplicates import duplicate_classes
 from paylens.llm.quality_model import fit_rules, text_statistics
 from paylens.llm.quality_rules import clean_lines
 from paylens.llm.tables import id_remainder, stored, table
+from paylens.llm.warc import archive_pages
+from paylens.session import run_dir
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -68,3 +70,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each document that repeat an earlier line of the corpus within two edits."""
     return repeated_lines(table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, repeated payloads once, and report the records read back."""
+    return archive_pages(table(spark, data_dir, "pages"), run_dir(spark, "warc"))
