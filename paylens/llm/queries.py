@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm.decontamination import find_matches, words_hit
 from paylens.llm.language import fit_languages, identify
+from paylens.llm.language_model import model_scores
 from paylens.llm.line_duplicates import repeated_lines
 from paylens.llm.mixing import mix_sources
 from paylens.llm.near_duplicates import duplicate_classes
@@ -75,3 +76,10 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, repeated payloads once, and report the records read back."""
     return archive_pages(table(spark, data_dir, "pages"), run_dir(spark, "warc"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a word-pair model learned from nine tenths of them."""
+    held_out = id_remainder("doc_id", 10) == 0
+    scores = model_scores(table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
