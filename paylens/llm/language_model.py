@@ -37,10 +37,11 @@ from paylens.llm.words import slices, words
 CLASSES = 6  # occurrences 1 to 5, and more
 OFTEN_DISCOUNT = 0.99  # leaves every history something for new words
 BLOCK_TOKENS = 3_000_000
-BUCKET_CHARS = 12_000_000
+BUCKET_CHARS = 8_000_000
 START, END = 1, 2
 HASH_BITS = np.uint64((1 << 48) - 1)
 
+TOKEN = ("word", "history", "doc", "train")
 PAIRS = [f"pairs_{r}" for r in range(1, CLASSES + 1)]
 SINGLES = [f"singles_{r}" for r in range(1, CLASSES + 1)]
 SUMS = ["log_pairs", "log_words", "log_base"]
@@ -185,14 +186,19 @@ def model_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: s
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = math.ceil(chars / BUCKET_CHARS) or 1
 
-    def counted(bucket: pd.DataFrame) -> pd.DataFrame:
-        tables = [pq.read_table(pa.BufferReader(block)) for block in bucket["block"]]
-        columns = [np.concatenate([t.column(c).to_numpy() for t in tables]) for c in ("word", "history", "doc", "train")]
-        whole = {c: "Int64" for c in names if c != "kind" and c not in SUMS}  # ids stay exact beside missing values
-        return pd.concat([t.reindex(columns=names).astype(whole) for t in count_bucket(*columns)], ignore_index=True)
-
-    names = [part.split()[0] for part in PARTS.split(", ")]
-    parts = stored(token_blocks(docs.where("id IS NOT NULL"), buckets).groupBy("bucket").applyInPandas(counted, PARTS),
+    def counted(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [tuple(pq.read_table(pa.BufferReader(block.as_buffer())).column(c).to_numpy() for c in TOKEN)
+                 for batch in blocks for block in batch.column("block")]
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        del parts
+        for table in count_bucket(*columns):
+            yield pa.RecordBatch.from_arrays([
+                pa.array(table[c], kind) if c in table else pa.nulls(len(table), kind) for c, kind in kinds.items()],
+                names=list(kinds))
+
+    kinds = {name: {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}[kind]
+             for name, kind in (part.split() for part in PARTS.split(", "))}
+    parts = stored(token_blocks(docs.where("id IS NOT NULL"), buckets).groupBy("bucket").applyInArrow(counted, PARTS),
                    "language-model")
     histories = parts.where("kind = 'history'").groupBy("id").agg(
         *[F.sum(c).alias(c) for c in ("often_pairs", "often_singles", *PAIRS, *SINGLES)])
