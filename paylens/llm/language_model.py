@@ -36,8 +36,9 @@ from paylens.llm.words import slices, words
 
 CLASSES = 6  # occurrences 1 to 5, and more
 OFTEN_DISCOUNT = 0.99  # leaves every history something for new words
-BLOCK_TOKENS = 3_000_000
-BUCKET_CHARS = 8_000_000
+BLOCK_TOKENS = 1_500_000
+OUT_ROWS = 50_000
+BUCKET_CHARS = 6_000_000
 START, END = 1, 2
 HASH_BITS = np.uint64((1 << 48) - 1)
 
@@ -191,7 +192,8 @@ def model_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: s
                  for batch in blocks for block in batch.column("block")]
         columns = [np.concatenate(c) for c in zip(*parts)]
         del parts
-        for table in count_bucket(*columns):
+        tables = (t.iloc[i:i + OUT_ROWS] for t in count_bucket(*columns) for i in range(0, len(t), OUT_ROWS))
+        for table in tables:
             yield pa.RecordBatch.from_arrays([
                 pa.array(table[c], kind) if c in table else pa.nulls(len(table), kind) for c, kind in kinds.items()],
                 names=list(kinds))
