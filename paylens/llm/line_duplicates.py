@@ -15,6 +15,7 @@ that share a document id count as one document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from paylens.llm.words import mixed, position_powers, slices
 EDITS = 2
 MIN_CHARS = 30
 SEEN_LINES = 500_000
+RUN, ORDERS = 4, 3
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -63,26 +65,54 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def postings(lines: list[str], edits: int) -> np.ndarray:
-    """For each line, a row of hashes such that lines within `edits` share at least one."""
+class Sums(NamedTuple):
+    """The characters of lines as running sums, from which the hash of any run of them follows."""
+
+    start: np.ndarray
+    length: np.ndarray
+    total: np.ndarray
+    inverse: np.ndarray
+
+    def hash(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.total[end] - self.total[begin]) * self.inverse[begin])
+
+
+def running_sums(lines: list[str]) -> Sums:
     length = np.array([len(x) for x in lines], np.int64)
     chars = mixed(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
-    start = np.cumsum(length) - length
     power, inverse = position_powers(len(chars) + 1)
     total = np.append(np.uint64(0), np.cumsum(chars * power[:len(chars)], dtype=np.uint64))
-    found, parts = [], edits + 1
+    return Sums(np.cumsum(length) - length, length, total, inverse)
+
+
+def postings(lines: list[str], edits: int) -> np.ndarray:
+    """For each line, a row of hashes such that lines within `edits` share at least one."""
+    sums, found, parts = running_sums(lines), [], edits + 1
     for shorter in range(edits + 1):
-        size = length - shorter
+        size = sums.length - shorter
         base, longer = size // parts, parts - size % parts
         for i in range(parts):
             place, count = i * base + np.maximum(0, i - longer), base + (i >= longer)
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                a = start + np.clip(place + shift, 0, length)
-                b = np.minimum(a + count, start + length)
-                found.append(mixed(mixed((total[b] - total[a]) * inverse[a]) + (size * parts + i).astype(np.uint64)))
+                a = sums.start + np.clip(place + shift, 0, sums.length)
+                b = np.minimum(a + count, sums.start + sums.length)
+                found.append(mixed(sums.hash(a, b) + (size * parts + i).astype(np.uint64)))
     return np.stack(found, axis=1)
 
 
+def sketches(lines: list[str], orders: int = ORDERS) -> np.ndarray:
+    """For each non-empty line, a row of sketches in which lines a few edits apart mostly agree.
+
+    Each is made of the smallest hashes of the line's character runs under two orders.
+    """
+    sums = running_sums(lines)
+    begin = np.arange(len(sums.total) - 1)
+    run = sums.hash(begin, np.minimum(begin + RUN, np.repeat(sums.start + sums.length, sums.length)))
+    least = [np.minimum.reduceat(run * np.uint64(2 * k + 1), sums.start) >> np.uint64(16) & np.uint64(0xFFFF)
+             for k in range(orders + 1)]
+    return np.stack([a << np.uint64(16) | b for a, b in zip(least, least[1:])], axis=1).astype(np.uint32).view(np.int32)
+
+
 def new_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[dict[int, str]]:
     """The long enough lines of text batches by id, Spark's xxhash64 of the line; most repeats are left out."""
     seen: set[int] = set()
@@ -113,16 +143,17 @@ def line_texts(docs: DataFrame, wanted: DataFrame, min_chars: int) -> DataFrame:
 
 
 def line_postings(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """(key, id) of all lines long enough; a line's id is Spark's xxhash64 of it."""
+    """(key, finer, id) of all lines long enough; a line's id is Spark's xxhash64 of it."""
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in new_lines(batches, min_chars):
             keys = postings(list(lines.values()), edits)
+            finer = np.take_along_axis(sketches(list(lines.values())), (keys % np.uint64(ORDERS)).astype(np.int64), axis=1)
             ids = np.repeat(np.array(list(lines), np.uint64), keys.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids.view(np.int64))],
-                                             names=["key", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(finer.ravel()),
+                                              pa.array(ids.view(np.int64))], names=["key", "finer", "id"])
 
-    return docs.select("text").mapInArrow(posted, "key long, id long")
+    return docs.select("text").mapInArrow(posted, "key long, finer int, id long")
 
 
 def line_table(docs: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Groups of similar things from candidate keys, without pairing everything that shares a key.
 
-Things that share a key are candidates. In each key group all members are first
-compared with one of them, its hub, so a group of n costs n - 1 comparisons. A
-group that then still falls into several components gets further hubs, a few at
-a time, as long as that joins any components. Each key orders its members in
-its own way, so a member of many groups meets many different hubs.
+Things that share a key are candidates. A group of n is not compared pair by
+pair: a finer key parts it into subgroups, and these once more, so the most
+alike stand together. Each member is compared with the first of its group, of
+its subgroup and of that one's part, and with the member just before it. The
+work grows with n however large a group is, and a thing with many keys meets
+other partners under each.
 """
 
 from __future__ import annotations
@@ -13,12 +14,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.tables import stored
 
-MORE_HUBS = 4
 FILTER_BITS = 1 << 25
 
 
@@ -41,42 +41,45 @@ def passes(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def hub_pairs(members: DataFrame, skip: int, hubs: int) -> DataFrame:
-    """(key, a, b) for every member b of a key and each member a before it from place `skip` up to `hubs`.
+def finer_key(second: Column, third: Column) -> Column:
+    """16 bits each of two hashes in one int: what parts a key's group once, and then once more."""
+    second, third = (x.bitwiseAND(0xFFFF).cast("int") for x in (second, third))
+    return F.shiftleft(second, 16).bitwiseOR(third)
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Distinct (a, b), a < b: each member with the first of its group at all three levels, and with the one before it.
 
     Rows arrive sorted, so a group passes through its task as a stream and only
-    its hubs are held.
+    these few members are held.
     """
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, held = None, np.zeros(0, np.int64)
+        before = None
         for batch in batches:
-            key, member = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
+            key, finer, member = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
             if not len(key):
                 continue
-            if last_key is not None and key[0] == last_key:  # go on with the group of the batch before
-                key, member = np.concatenate([np.full(len(held), last_key), key]), np.concatenate([held, member])
-                old = len(held)
-            else:
-                old = 0
-            new = np.append(True, (key[1:] != key[:-1]) | (member[1:] != member[:-1]))
-            new[:old] = True
-            if old:
-                new[old:] &= ~((key[old:] == last_key) & np.isin(member[old:], held))
-            old_rows = np.arange(len(key)) < old
-            key, member, old_rows = key[new], member[new], old_rows[new]
-            start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            group = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(key))))
-            place = np.arange(len(key)) - start[group]
-            count = np.where(old_rows, 0, np.maximum(np.minimum(place, hubs) - skip, 0))
-            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(key, count)), pa.array(member[np.repeat(start[group] + skip, count) + within]),
-                 pa.array(np.repeat(member, count))], names=["key", "a", "b"])
-            last_key, held = key[-1], member[start[-1]:start[-1] + hubs]
-
-    return (members.select("key", "id").repartition("key").sortWithinPartitions("key", F.col("key").bitwiseXOR(F.col("id")))
-            .mapInArrow(paired, "key long, a long, b long"))
+            if before is None:
+                before = (~key[0], finer[0], [member[0]] * 3, member[0])
+            starts, hubs, found = np.append(before[0], key[:-1]) != key, [], []
+            last = np.append(before[1], finer[:-1])
+            for level, differs in enumerate((starts, last >> 16 != finer >> 16, last != finer)):
+                starts = starts | differs
+                first = np.maximum.accumulate(np.where(starts, np.arange(len(key)), -1))
+                hub = np.where(first < 0, before[2][level], member[first])
+                new = (hub != member) & (hub != hubs[-1] if hubs else True)
+                found.append((hub[new], member[new]))
+                hubs.append(hub)
+            ahead = np.append(before[3], member[:-1])
+            new = (hubs[0] != member) & (ahead != member) & (ahead != hubs[0])
+            found.append((ahead[new], member[new]))
+            before = (key[-1], finer[-1], [hub[-1] for hub in hubs], member[-1])
+            a, b = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return (members.select("key", "finer", "id").repartition("key").sortWithinPartitions("key", "finer", "id")
+            .mapInArrow(paired, "a long, b long").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -99,33 +102,12 @@ def components(links: DataFrame) -> DataFrame:
 
 def link_groups(members: DataFrame, comparer: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
                 ) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) and components (id, component) among members (key, id).
+    """Links (a, b) and components (id, component) among members (key, finer, id).
 
     `comparer` gets all ids that have a candidate and returns a function from
     distinct pairs (a, b) to those that are truly similar.
     """
-    groups = stored(hub_pairs(members, 0, 1), "candidates")
-    ids = groups.select(F.col("a").alias("id")).union(groups.select("b")).distinct()
-    alike = comparer(ids)
-    links = stored(alike(groups.select("a", "b").distinct()), "links")
-    whole, compared = components(links), 1
-    while True:
-        labelled = groups
-        for side in ("a", "b"):
-            labelled = labelled.join(whole.withColumnsRenamed({"id": side, "component": f"of_{side}"}), side, "left")
-        parted = F.max(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-        open_ = (labelled.groupBy("key").agg(F.count("*").alias("n"), parted.alias("parted"))
-                 .where(F.col("parted") & (F.col("n") > compared)).select("key"))
-        groups = stored(groups.join(open_, "key", "left_semi"), "open-groups")
-        if groups.isEmpty():
-            return links, whole
-        again = groups.select("key", F.col("a").alias("id")).union(groups.select("key", "b")).distinct()
-        pairs = hub_pairs(again, compared, compared + MORE_HUBS).select("a", "b").distinct()
-        for side in ("a", "b"):
-            pairs = pairs.join(whole.withColumnsRenamed({"id": side, "component": f"of_{side}"}), side, "left")
-        pairs = pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-        found = stored(alike(pairs), "links")
-        if found.isEmpty():
-            return links, whole
-        links, compared = links.union(found), compared + MORE_HUBS
-        whole = components(links)
+    pairs = stored(hub_pairs(members), "candidates")
+    alike = comparer(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    links = stored(alike(pairs), "links")
+    return links, components(links)

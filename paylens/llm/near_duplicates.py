@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.linking import id_filter, link_groups, passes
+from paylens.llm.linking import finer_key, id_filter, link_groups, passes
 from paylens.llm.tables import stored
 from paylens.llm.words import mixed, slices, words
 
@@ -119,7 +119,9 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     marked = stored(fingerprints(docs, bands, rows, size), "fingerprints")
     texts = stored(marked.where("digest != 0 AND id IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("text_id"), F.min_by("bands", "id").alias("bands")), "texts")
-    members = texts.select(F.explode("bands").alias("key"), F.col("text_id").alias("id"))
+    members = texts.select(F.posexplode("bands").alias("band", "key"), "bands", F.col("text_id").alias("id")).select(
+        "key", finer_key(*[F.get("bands", (F.col("band") + i) % bands) for i in (1, 2)]).alias("finer"), "id")
+
     def comparer(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
         sets = stored(shingle_sets(docs, ids, size), "shingles")
 

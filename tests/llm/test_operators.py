@@ -223,3 +223,25 @@ def test_operators_take_empty_tables(spark):
     assert mixing.mix_sources(none, (1, 2)).count() == near_duplicates.duplicate_classes(none).count() == 0
     assert line_duplicates.repeated_lines(none).count() == model_scores(none, F.lit(True)).count() == 0
     assert decontamination.find_matches(docs(spark, odd_texts()), items).where("size(matches) > 0").count() == 0
+
+
+def test_a_large_group_is_linked_in_linear_work(spark):
+    """Texts made up for the test: 300 near copies of one text among others, all sharing keys."""
+    from paylens.llm.linking import hub_pairs
+
+    members = spark.createDataFrame([(key, i % 7, i) for key in (1, 2) for i in range(300)] + [(3, 0, 5)],
+                                    "key long, finer int, id long")
+    pairs = [tuple(row) for row in hub_pairs(members).collect()]
+    assert len(pairs) == len(set(pairs)) <= 4 * 600
+    assert all(a < b for a, b in pairs)
+    root = list(range(300))
+    for _ in range(300):
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+        if not any(root):
+            break
+    assert not any(root)
+    base = [f"w{i}" for i in range(200)]
+    docs = [(i, " ".join(base[:i % 190] + [f"new{i}"] + base[i % 190:])) for i in range(300)] + [(999, "another text of its own")]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(row["doc_id"], row["class_id"]) for row in found} == {(i, 0) for i in range(300)} | {(999, 999)}
