@@ -5,7 +5,9 @@ that distance, at least one segment of the one stands unharmed in the other, at
 a place that the lengths and the segment's number narrow down to a few. Each
 line therefore posts the hashes of its own segments and of the substrings where
 a slightly shorter line's segment could stand; lines that share a posting are
-candidates, and a banded bit-parallel edit distance decides.
+candidates, and a banded bit-parallel edit distance decides. Where very many
+lines share a segment, they are cut into more segments, of which similar lines
+share all but a few.
 
 Distances count characters. Lines shorter than `min_chars` only repeat exact
 copies. Defined results: blank lines are no lines; null texts have none; rows
@@ -15,6 +17,7 @@ that share a document id count as one document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -100,6 +103,45 @@ def postings(lines: list[str], edits: int) -> np.ndarray:
     return np.stack(found, axis=1)
 
 
+def narrow_postings(lines: list[str], edits: int) -> np.ndarray:
+    """Like `postings`, of hashes that stand for all of edits + 3 segments but the `edits` that may be harmed."""
+    sums, found, parts = running_sums(lines), [], edits + 3
+    moves = [m for m in product(range(-edits, edits + 1), repeat=edits) if sum(map(abs, m)) <= edits and sum(m) >= 0]
+    for number, harmed in enumerate(combinations(range(parts), edits)):
+        for move in moves:
+            size = sums.length - sum(move)
+            base, longer = size // parts, parts - size % parts
+            key = mixed((size * 1000 + number).astype(np.uint64))
+            for i in sorted(set(range(parts)) - set(harmed)):
+                shift = sum(m for h, m in zip(harmed, move) if h < i)
+                a = sums.start + np.clip(i * base + np.maximum(0, i - longer) + shift, 0, sums.length)
+                key = mixed(key + sums.hash(a, np.minimum(a + base + (i >= longer), sums.start + sums.length)))
+            found.append(key)
+    return np.stack(found, axis=1)
+
+
+def similar_lines(column: pa.Array, edits: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function from one line's place and candidate places to those within `edits` of it.
+
+    An edit changes at most four of a line's pairs of neighbouring characters,
+    so a bitmap of these rules out most candidates.
+    """
+    lines = column.to_pylist()
+    sums = running_sums(lines)
+    begin = np.arange(len(sums.total) - 1)
+    pair = sums.hash(begin, np.minimum(begin + 2, np.repeat(sums.start + sums.length, sums.length)))
+    bits = np.zeros((len(lines), 256), bool)
+    bits[np.repeat(np.arange(len(lines)), sums.length), (pair >> np.uint64(20) & np.uint64(255)).astype(np.int64)] = True
+    bits = np.packbits(bits, axis=1).view(np.uint64)
+
+    def matches(i: int, others: np.ndarray) -> np.ndarray:
+        others = others[np.abs(sums.length[others] - sums.length[i]) <= edits]
+        others = others[np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= 4 * edits]
+        return others[[within_edits(lines[i], lines[j], edits) for j in others]] if len(others) else others
+
+    return matches
+
+
 def sketches(lines: list[str], orders: int = ORDERS) -> np.ndarray:
     """For each non-empty line, a row of sketches in which lines a few edits apart mostly agree.
 
@@ -165,23 +207,25 @@ def line_table(docs: DataFrame) -> DataFrame:
 def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(id, class): the lines that have others within `edits`, and the smallest line id of their class."""
 
-    def comparer(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        texts = stored(line_texts(docs, ids, min_chars), "line-texts")
-
-        def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())
-                keep = pa.array([within_edits(a, b, edits) for a, b in rows], pa.bool_())
-                yield batch.select(["a", "b"]).filter(keep)
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())
+            keep = pa.array([within_edits(a, b, edits) for a, b in rows], pa.bool_())
+            yield batch.select(["a", "b"]).filter(keep)
 
-        def alike(pairs: DataFrame) -> DataFrame:
-            both = (pairs.join(texts.withColumnsRenamed({"id": "a", "line": "of_a"}).hint("merge"), "a")
-                    .join(texts.withColumnsRenamed({"id": "b", "line": "of_b"}).hint("merge"), "b"))
-            return both.select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
-
-        return alike
-
-    _, whole = link_groups(line_postings(docs, edits, min_chars), comparer)
+    def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "thing", 1 << 20):
+                keys = narrow_postings(part.column("thing").to_pylist(), edits)
+                ids = np.repeat(part.column("id").to_numpy(), keys.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], names=["key", "id"])
+
+    _, whole = link_groups(
+        line_postings(docs, edits, min_chars),
+        contents=lambda ids: line_texts(docs, ids, min_chars).withColumnRenamed("line", "thing"),
+        alike=lambda pairs: pairs.select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long"),
+        similar=lambda lines: similar_lines(lines, edits),
+        narrower=lambda things: things.select("id", "thing").mapInArrow(posted, "key long, id long").distinct())
     return whole.withColumnRenamed("component", "class")
 
 

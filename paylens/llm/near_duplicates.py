@@ -109,6 +109,23 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> Dat
     return docs.where("id IS NOT NULL").mapInArrow(collected, "id long, shingles array<int>")
 
 
+def similar_sets(sets: pa.Array, similarity: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function from one set's place and candidate places to those with at least this Jaccard similarity to it."""
+    sizes = np.diff(sets.offsets.to_numpy())
+    values, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    begin = np.append(0, np.cumsum(sizes))
+    there = np.zeros(len(values), bool)
+
+    def matches(i: int, others: np.ndarray) -> np.ndarray:
+        mine = code[begin[i]:begin[i + 1]]
+        there[mine] = True
+        common = np.diff(np.append(0, np.cumsum(there[code]))[begin])[others]
+        there[mine] = False
+        return others[common >= similarity * (sizes[i] + sizes[others] - common)]
+
+    return matches
+
+
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                       bands: int = BANDS, rows: int = ROWS, size: int = SHINGLE) -> DataFrame:
     """(doc_id, class_id, n_links) per row: the class's smallest id, and the texts that this one was found similar to.
@@ -122,18 +139,13 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     members = texts.select(F.posexplode("bands").alias("band", "key"), "bands", F.col("text_id").alias("id")).select(
         "key", finer_key(*[F.get("bands", (F.col("band") + i) % bands) for i in (1, 2)]).alias("finer"), "id")
 
-    def comparer(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        sets = stored(shingle_sets(docs, ids, size), "shingles")
-
-        def alike(pairs: DataFrame) -> DataFrame:
-            both = (pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}).hint("merge"), "a")
-                    .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}).hint("merge"), "b"))
-            common = F.size(F.array_intersect("of_a", "of_b"))
-            return both.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct()
-
-        return alike
+    def alike(pairs: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        return pairs.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct()
 
-    links, whole = link_groups(members, comparer)
+    links, whole = link_groups(
+        members, contents=lambda ids: shingle_sets(docs, ids, size).withColumnRenamed("shingles", "thing"), alike=alike,
+        similar=lambda sets: similar_sets(sets, similarity))
     degree = links.select(F.col("a").alias("text_id")).union(links.select("b")).groupBy("text_id").agg(
         F.count("*").alias("n_links"))
     classes = (texts.select("digest", "text_id").join(whole.withColumnRenamed("id", "text_id"), "text_id", "left")

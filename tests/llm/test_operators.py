@@ -202,6 +202,21 @@ def test_edit_join_finds_every_near_line():
         if len(b) > 5 and distance(a, b) <= 2:
             one, other = line_duplicates.postings([a, b], 2)
             assert set(one.tolist()) & set(other.tolist())
+            one, other = line_duplicates.narrow_postings([a, b], 2)
+            assert set(one.tolist()) & set(other.tolist())
+            assert line_duplicates.similar_lines(pa.array([a, b]), 2)(0, np.array([1])).tolist() == [1]
+
+
+@pytest.mark.parametrize("pairs", [60, 700])
+def test_near_lines_with_a_common_start_are_all_found(spark, pairs):
+    """Lines made up for the test: each has one partner, an edit away in its second and in its last third."""
+    draw = random.Random(pairs)
+    lines = []
+    for _ in range(pairs):
+        line = "common start:" + "".join(draw.choices("abcdefghijklmnop", k=26))
+        lines += [line, line[:19] + "X" + line[20:32] + "Y" + line[33:]]
+    rows = line_duplicates.repeated_lines(docs(spark, lines)).collect()
+    assert {r.doc_id: r.repeats for r in rows} == {i: [0] * (i % 2) for i in range(2 * pairs)}
 
 
 def test_repeated_lines_are_cut(spark):
