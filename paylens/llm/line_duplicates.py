@@ -235,13 +235,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     `repeats` has the numbers of the lines that repeat one before them, in order
     of document id and line number; `class_ids` the classes of these lines. Lines
-    shorter than `min_chars` are left alone.
+    shorter than `min_chars` repeat only lines equal to them.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     classes = line_classes(docs, edits, min_chars)
-    lines = stored(line_table(docs).select("doc_id", "number", F.xxhash64("line").alias("id"),
-                                           (F.length("line") >= min_chars).alias("counts")), "lines")
-    classed = lines.where("counts").join(classes, "id", "left").select(
+    lines = stored(line_table(docs).select("doc_id", "number", F.xxhash64("line").alias("id")), "lines")
+    classed = lines.join(classes, "id", "left").select(
         "doc_id", "number", F.coalesce("class", "id").alias("class"))
     place = F.struct("doc_id", "number")
     firsts = (classed.groupBy("class").agg(F.min(place).alias("first"), F.max(place).alias("last"))

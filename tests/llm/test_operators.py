@@ -227,6 +227,14 @@ def test_repeated_lines_are_cut(spark):
     assert kept == {0: texts[0], 1: "first", 3: None, 4: ""}
 
 
+def test_short_lines_repeat_equal_lines(spark):
+    texts = ["All rights reserved.\nowls", "All rights reserved!\ntrees", "moss\nAll rights reserved.", "owls"]
+    rows = {r.doc_id: r.repeats for r in line_duplicates.repeated_lines(docs(spark, texts)).collect()}
+    assert rows == {0: [], 1: [], 2: [1], 3: [0]}
+    kept = {r.doc_id: r.text for r in line_duplicates.without_repeated_lines(docs(spark, texts)).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: "moss"}
+
+
 def test_shared_words_do_not_count_as_repeats():
     text, element, count, _ = near_duplicates.shingles(pa.array(["a b c d e a b c d e", "a b"]))
     assert Counter(text.tolist()) == {0: 5, 1: 1} and count.tolist().count(2) == 1
