@@ -17,7 +17,7 @@ from paylens.llm.language import UNKNOWN, fit_languages, identify
 from paylens.llm.line_duplicates import without_repeated_lines
 from paylens.llm.mixing import mixed_documents
 from paylens.llm.near_duplicates import duplicate_classes
-from paylens.llm.tables import stored, table
+from paylens.llm.tables import numbered, stored, table
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -40,9 +40,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    copies = duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each class of near copies: that with the smallest id, one without an id only if none has any."""
+    rows = numbered(docs, "documents")
+    classes = duplicate_classes(rows.select("row", "doc.text"), "row").withColumnRenamed("doc_id", "row")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = (classes.join(rows.select("row", "doc.doc_id"), "row").groupBy("class_id").agg(F.min(place).alias("first"))
+             .select("first.row"))
+    return rows.join(first.hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ lines share a segment, they are cut into more segments, of which similar lines
 share all but a few.
 
 Distances count characters. Lines shorter than `min_chars` only repeat exact
-copies. Defined results: blank lines are no lines; null texts have none; rows
-that share a document id count as one document.
+copies. Defined results: blank lines are no lines; null texts have none; every
+row is a document of its own, also where ids are null or repeat.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.linking import id_filter, link_groups, passes
-from paylens.llm.tables import stored
+from paylens.llm.tables import numbered, stored
 from paylens.llm.words import mixed, position_powers, slices
 
 EDITS = 2
@@ -199,9 +199,11 @@ def line_postings(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, line) for every line with a word, numbered from 0."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(
-        F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    """(row, doc_id, number, id) for every line with a word, numbered from 0; a document without one has a row without id."""
+    worded = F.col("line").rlike(r"[^\x20\x09-\x0D]")
+    return docs.select("row", "doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line")).where(
+        worded | (F.coalesce("number", F.lit(0)) == 0)).select(
+        "row", "doc_id", "number", F.when(worded, F.xxhash64("line")).alias("id"))
 
 
 def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -229,6 +231,22 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
     return whole.withColumnRenamed("component", "class")
 
 
+def row_repeats(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """(row, doc_id, n_lines, found) of documents (row, doc_id, text); `found` has the (number, class) of repeats."""
+    classes = line_classes(docs, edits, min_chars)
+    lines = stored(line_table(docs), "lines")
+    classed = lines.where("id IS NOT NULL").join(classes, "id", "left").select(
+        "row", "doc_id", "number", F.coalesce("class", "id").alias("class"))
+    place = F.struct("doc_id", "row", "number")
+    firsts = (classed.groupBy("class").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first != last").select("class", "first"))
+    repeats = (classed.join(firsts, "class").where(~place.eqNullSafe(F.col("first"))).groupBy("row")
+               .agg(F.array_sort(F.collect_list(F.struct("number", "class"))).alias("found")))
+    none = F.array().cast("array<struct<number:int,class:long>>")
+    return lines.groupBy("row", "doc_id").agg(F.count("id").alias("n_lines")).join(repeats, "row", "left").select(
+        "row", "doc_id", "n_lines", F.coalesce("found", none).alias("found"))
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = EDITS,
                    min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, n_lines, repeats, class_ids) per document.
@@ -237,33 +255,21 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     of document id and line number; `class_ids` the classes of these lines. Lines
     shorter than `min_chars` repeat only lines equal to them.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    classes = line_classes(docs, edits, min_chars)
-    lines = stored(line_table(docs).select("doc_id", "number", F.xxhash64("line").alias("id")), "lines")
-    classed = lines.join(classes, "id", "left").select(
-        "doc_id", "number", F.coalesce("class", "id").alias("class"))
-    place = F.struct("doc_id", "number")
-    firsts = (classed.groupBy("class").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last").select("class", "first"))
-    repeats = (classed.join(firsts, "class").where(~place.eqNullSafe(F.col("first"))).groupBy("doc_id")
-               .agg(F.array_sort(F.collect_set(F.struct("number", "class"))).alias("found")))
-    n_lines = lines.groupBy("doc_id").agg(F.countDistinct("number").alias("n_lines"))
-    out = (docs.select("doc_id").join(n_lines.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
-           .drop("of").join(repeats.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left"))
-    none = F.array().cast("array<struct<number:int,class:long>>")
-    return out.select("doc_id", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-                      F.coalesce("found", none).alias("found")).select(
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return row_repeats(docs, edits, min_chars).select(
         "doc_id", "n_lines", F.transform("found", lambda x: x["number"]).alias("repeats"),
         F.transform("found", lambda x: x["class"]).alias("class_ids"))
 
 
-def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = EDITS,
+                           min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents with repeated lines cut out of their texts; those left without a word go."""
-    found = repeated_lines(docs, doc_id, text, **options).where(F.size("repeats") > 0).dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_of"), F.col("repeats").alias("_repeats"))
+    rows = numbered(docs, "documents")
+    found = row_repeats(rows.select("row", F.col(f"doc.{doc_id}").alias("doc_id"), F.col(f"doc.{text}").alias("text")),
+                        edits, min_chars).where(F.size("found") > 0).select(
+        "row", F.transform("found", lambda x: x["number"]).alias("_repeats"))
     kept = F.filter(F.split(F.col(f"doc.{text}"), "\n"), lambda _, i: ~F.array_contains("_repeats", i))
     clean = F.when(F.col("_repeats").isNull(), F.col(f"doc.{text}")).otherwise(F.array_join(kept, "\n"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("_id"))
-    return (rows.join(found.hint("merge"), F.col("_id").eqNullSafe(F.col("_of")), "left")
+    return (rows.join(found.hint("merge"), "row", "left")
             .where(F.col("_repeats").isNull() | clean.rlike(r"[^\x20\x09-\x0D]"))
             .select(*[(clean if c == text else F.col(f"doc.{c}")).alias(c) for c in docs.columns]))

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.tables import stored
+from paylens.llm.tables import numbered, stored
 
 BLOCK_ROWS = 20_000
 MOST_COPIES = 3.0
@@ -104,7 +104,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id
 
     The same rows and seed give the same copies on any cluster.
     """
-    sizes = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+    return row_copies(docs.withColumn("_row", F.monotonically_increasing_id()), weights, doc_id, text, source, most_copies,
+                      seed, block_rows).drop("row")
+
+
+def row_copies(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id", text: str = "text",
+               source: str = "source", most_copies: float = MOST_COPIES, seed: int = 0,
+               block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Like `mix_sources`, with the key `_row` of each document as `row`; where the id is null, the text gives the draw."""
+    sizes = stored(docs.select(F.col("_row").alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+                               F.when(F.col(doc_id).isNull(), F.hash(text)).alias("unnamed"),
                                word_count(text).alias("size")), "mix-sizes")
     targets = source_targets(sizes, weights, most_copies)
     expected = F.least(F.lit(most_copies), F.col("target") / F.col("source_size"))
@@ -113,20 +122,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id
         .withColumn("expected", F.when(F.col("size") == 0, 1.0).otherwise(expected))
         .withColumn("whole", F.floor(F.col("expected") + 1e-12))
         .withColumn("part", F.greatest(F.lit(0.0), F.col("expected") - F.col("whole")))
-        .withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52))
+        .withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(seed), "unnamed"), F.lit(1 << 52)) / float(1 << 52))
         .drop("expected")
     )
     count = sizes.count()
     blocks = max(1, math.ceil(count / block_rows))
     decided = []
     while True:
-        place = F.pmod(F.xxhash64("doc_id", F.lit(seed + len(decided) + 1)), F.lit(blocks))
+        place = F.pmod(F.xxhash64("doc_id", F.lit(seed + len(decided) + 1), "unnamed"), F.lit(blocks))
         last = blocks == 1
 
         first = not decided
 
         def rounded(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
+            rows = rows.sort_values(["size", "doc_id", "unnamed"], ascending=[False, True, True], kind="stable")
             size, parts, draw = (rows[c].to_numpy(float) for c in ("size", "part", "draw"))
             open_ = (parts > 0) & (parts < 1)
             if first and open_.any():
@@ -148,15 +157,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id
     out = decided[0]
     for more in decided[1:]:
         out = out.unionByName(more)
-    return out.select("doc_id", "source", "size", "source_size", "target",
+    return out.select("row", "doc_id", "source", "size", "source_size", "target",
                       (F.col("whole") + F.col("part")).cast("int").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, `copy` counting from 1; ids are to be unique."""
-    taken = (mix_sources(docs, weights, doc_id, **options).where("copies > 0")
-             .select(F.col("doc_id").alias("_taken_id"), F.sequence(F.lit(1), "copies").alias("_taken_copies")))
+    """The mix itself: every document as often as it is taken, `copy` counting from 1."""
+    rows = numbered(docs, "mix-documents")
+    taken = (row_copies(rows.select("doc.*", F.col("row").alias("_row")), weights, doc_id, **options).where("copies > 0")
+             .select("row", F.sequence(F.lit(1), "copies").alias("_taken_copies")))
     columns = [F.col(f"doc.{c}") for c in docs.columns if c != "copy"]
-    return (docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("_id"))
-            .join(taken.hint("merge"), F.col("_id").eqNullSafe(F.col("_taken_id")))
-            .select(*columns, F.explode("_taken_copies").alias("copy")))
+    return rows.join(taken.hint("merge"), "row").select(*columns, F.explode("_taken_copies").alias("copy"))

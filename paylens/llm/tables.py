@@ -23,6 +23,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, label: str) -> DataFrame:
+    """Rows (doc, row): all columns as one struct, and a stored key of the row's own, whatever ids repeat or are null."""
+    return stored(df.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), label)
+
+
 def id_remainder(doc_id: str | Column, modulus: int) -> Column:
     """crc32 of the id's decimal text modulo `modulus`: a split that any tool can repeat."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary") if isinstance(doc_id, str)

@@ -235,6 +235,19 @@ def test_short_lines_repeat_equal_lines(spark):
     assert kept == {0: texts[0], 1: texts[1], 2: "moss"}
 
 
+def test_documents_without_an_id_are_told_apart(spark, tiny_dir):
+    """Texts made up for the test: two documents without an id, and a row that stands twice."""
+    import corpus_pipeline
+
+    texts = [(None, "owls\nmoss", "a"), (None, "owls\nfern", "a"), (7, "trees by the water", "a"), (7, "trees by the water", "a")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    cut = [r.text for r in line_duplicates.without_repeated_lines(frame).collect()]
+    assert sorted(cut) == ["fern", "owls\nmoss", "trees by the water"]
+    kept = corpus_pipeline.drop_near_copies(spark, frame.union(frame), tiny_dir).collect()
+    assert sorted(r.text for r in kept) == ["owls\nfern", "owls\nmoss", "trees by the water"]
+    assert sorted(r.text for r in mixing.mixed_documents(frame, (1,)).collect()) == sorted(t[1] for t in texts)
+
+
 def test_shared_words_do_not_count_as_repeats():
     text, element, count, _ = near_duplicates.shingles(pa.array(["a b c d e a b c d e", "a b"]))
     assert Counter(text.tolist()) == {0: 5, 1: 1} and count.tolist().count(2) == 1
