@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from paylens.llm.near_duplicates import duplicate_classes
 from paylens.llm.quality_model import fit_rules, text_statistics
 from paylens.llm.quality_rules import clean_lines
 from paylens.llm.tables import id_remainder, stored, table
+from paylens.llm.vector_codes import compress_vectors
 from paylens.llm.warc import archive_pages
 from paylens.session import run_dir
 
@@ -83,3 +86,16 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 10) == 0
     scores = model_scores(table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as four bytes, the squared error of that, and the error summed over its label."""
+    codes, codebooks = compress_vectors(table(spark, data_dir, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    error = F.aggregate("distances", F.lit(0).cast("long"), lambda total, x: total + x)
+    coded = codes.select("vec_id", "label", F.array_join(digits, "").alias("code"), error.alias("error"))
+    # stored, so that neither side of the join is an aggregate and Spark can split a frequent label
+    of_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
