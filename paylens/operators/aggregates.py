@@ -4,7 +4,7 @@ Money sums are exact (see paylens.functions.money)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.money import MONEY, exact_average, exact_sum, exact_sum_decimal, round_half_up
@@ -47,18 +47,19 @@ def customer_summary(mapped: DataFrame, group: list[str] | None = None) -> DataF
     return expand_latest(agg)
 
 
-def measures_per_customer(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def measures_per_customer(facts: DataFrame, customers: DataFrame, latest: Column | None = None) -> DataFrame:
     """The customer measures of facts joined to customers, with the facts reduced before the join.
 
     One row per fact customer reaches the join, so a hot customer is never a
     hot join key. An id registered several times under one name and province
     counts that many times, as in the join of the rows. total_amount is the
-    exact decimal and _latest the latest transaction; see customer_report.
+    exact decimal and _latest the latest transaction; see customer_report. latest
+    is another aggregate named _latest to take in place of versions.latest_struct.
     """
     reduced = facts.groupBy("customer_id").agg(
         F.count("transaction_id").alias("total_transactions"), exact_sum_decimal("amount").alias("total_amount"),
         F.count_if(F.col("status") == F.lit("SUCCESS")).alias("success_count"),
-        F.count(F.lit(1)).alias("_rows"), latest_struct())
+        F.count(F.lit(1)).alias("_rows"), latest_struct() if latest is None else latest)
     people = customers.groupBy(*CUSTOMER_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
     times = {c: (F.col(c) * F.col("_copies")).alias(c) for c in ("total_transactions", "success_count", "_rows")}
     total = (F.col("total_amount") * F.col("_copies")).cast(MONEY).alias("total_amount")
@@ -128,9 +129,9 @@ def daily_status_totals(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_tx"), exact_sum("amount").alias("total_amount"))
 
 
-def unmatched_by_reference(unmapped: DataFrame) -> DataFrame:
-    """Per customer reference carried by unmatched facts: rows, amount, first and last time."""
-    return unmapped.groupBy("customer_id").agg(
+def totals_by_reference(facts: DataFrame) -> DataFrame:
+    """Per customer reference that facts carry: rows, amount, first and last time."""
+    return facts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_tx"),
         exact_sum("amount").alias("total_amount"),
         F.min("transaction_time").alias("first_time"),

@@ -89,7 +89,7 @@ def enrich(fact: DataFrame, dim: DataFrame, on: str | list[str] = "customer_id",
     if strategy == "broadcast":
         slices = math.ceil(measured_bytes(dim) / broadcast_limit) or 1
         if slices > 1 and how == "inner":  # a slice at a time, so that facts still never move
-            slice_of = F.pmod(F.xxhash64(*keys), F.lit(slices))
+            slice_of = F.pmod(F.xxhash64(*dim.columns), F.lit(slices))
             parts = [_ordered(fact.join(F.broadcast(dim.where(slice_of == i)), on=keys), fact, dim, keys)
                      for i in range(slices)]
             return reduce(DataFrame.unionByName, parts)
@@ -114,15 +114,15 @@ def split_matches(fact: DataFrame, dim: DataFrame, on: str | list[str] = "custom
     Matching is decided by the key alone, so a matched customer whose
     attributes are all null still counts as mapped. The mapped half is the
     inner join (the left join's matched rows); the unmatched half is an
-    anti-join against the dimension's distinct keys with the attribute
-    columns set to null, so dimension attributes never travel for it.
+    anti-join against the dimension's keys with the attribute columns set to
+    null, so dimension attributes never travel for it. Neither side of either
+    join is an aggregate on the key, so Spark can split a frequent one.
     """
     keys = [on] if isinstance(on, str) else list(on)
     mapped = _ordered(fact.join(dim, on=keys, how="inner"), fact, dim, keys)
-    dim_keys = dim.select(*keys).distinct()
     attributes = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields
                   if f.name not in keys and f.name not in fact.columns]
-    unmapped = fact.join(dim_keys, on=keys, how="left_anti").select(
+    unmapped = fact.join(dim.select(*keys), on=keys, how="left_anti").select(
         *keys, *[c for c in fact.columns if c not in keys], *attributes)
     return Split(mapped, unmapped)
 
@@ -181,21 +181,22 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: str = "customer_id", bucket
     return _ordered(joined, fact, dim, [on])
 
 
-def split_hot_join(fact: DataFrame, dim: DataFrame, hot_keys: DataFrame, on: str = "customer_id") -> DataFrame:
+def split_hot_join(fact: DataFrame, dim: DataFrame, hot_keys: DataFrame, on: str = "customer_id",
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Inner join that keeps hot keys out of the shuffle.
 
-    Facts whose key is in hot_keys join the few dimension rows of those keys,
-    which Spark broadcasts by their measured size, so they do not move; the rest join by a shuffled sort-merge
-    join; the two results are combined. hot_keys must be small by
-    construction (for example keys holding at least 1% of rows, hence at
-    most 100).
+    Facts whose key is in hot_keys join the few dimension rows of those keys
+    without moving; the rest join by a shuffled sort-merge join; the two results
+    are combined. hot_keys must be small by construction (for example keys
+    holding at least 1% of rows, hence at most 100). Its dimension rows are
+    measured, and sent to the tasks in parts if a key has very many of them.
     """
-    # computed once, counted, and read by both branches
-    hot = _stored_keys(hot_keys, on)
-    hot_dim = dim.join(hot, on=on, how="left_semi")
-    hot_part = fact.join(hot, on=on, how="left_semi").join(hot_dim, on=on, how="inner")
+    # computed once, and read by both branches
+    hot = F.broadcast(_stored_keys(hot_keys, on))
+    hot_dim = materialize(dim.join(hot, on=on, how="left_semi"))
+    hot_part = enrich(fact.join(hot, on=on, how="left_semi"), hot_dim, on, strategy="broadcast", broadcast_limit=broadcast_limit)
     cold_part = fact.join(hot, on=on, how="left_anti").join(dim.hint("merge"), on=on, how="inner")
-    return _ordered(hot_part, fact, dim, [on]).unionByName(_ordered(cold_part, fact, dim, [on]))
+    return hot_part.unionByName(_ordered(cold_part, fact, dim, [on]))
 
 
 def bypass_blank_keys_join(fact: DataFrame, dim: DataFrame, on: str = "customer_id") -> DataFrame:

@@ -84,9 +84,13 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     )
 
 
-def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn") -> DataFrame:
+def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn",
+                following: dict[str, str] | None = None) -> DataFrame:
     """Number the rows of each group 1, 2, 3 ... in the given order, keeping every row.
 
+    following adds columns with values of the group's next row: it maps a column
+    to the new one's name, which is null in the group's last row.
+
     Equivalent to row_number() over (partition by group order by ...), but a
     group holding a third of the table is spread over many tasks instead of
     one: rows are range-partitioned on (group, order, row id), numbered within
@@ -94,7 +98,7 @@ def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn"
     count of its rows there added. Rows tied on every key get consecutive
     numbers in any order.
     """
-    g = F.col(group)
+    g, following = F.col(group), following or {}
     # groups only need to be contiguous: a leading hash gives the sort a distinctive prefix
     s = _range_sorted(df, [F.xxhash64(g).asc(), g.asc_nulls_first(), *order])
     # Per partition: its first and last group (from its first and last row,
@@ -106,11 +110,12 @@ def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn"
     ends = materialize(s.groupBy(_PID).agg(F.min(_IDX).alias("_lo"), F.max(_IDX).alias("_hi")))
     edge_index = ends.select(F.col("_lo").alias(_IDX)).union(ends.select(F.col("_hi").alias(_IDX)))
     edges = (s.join(F.broadcast(edge_index), on=_IDX, how="left_semi")
-             .select(_PID, _IDX, F.struct(g.alias("v")).alias("_g"))
+             .select(_PID, _IDX, F.struct(g.alias("v")).alias("_g"), F.struct(F.lit(0), *following).alias("_row"))
              .join(ends, on=_PID, how="inner"))
     bounds = materialize(edges.groupBy(_PID).agg(
         F.max(F.when(F.col(_IDX) == F.col("_lo"), F.col("_g"))).getField("v").alias("_first"),
         F.max(F.when(F.col(_IDX) == F.col("_hi"), F.col("_g"))).getField("v").alias("_last"),
+        F.max(F.when(F.col(_IDX) == F.col("_lo"), F.col("_row"))).alias("_head"),
     ))
     last_runs = (s.select(_PID, g.alias("_grp"))
                  .join(F.broadcast(bounds.select(_PID, "_last")), on=_PID, how="inner")
@@ -125,8 +130,31 @@ def number_rows(df: DataFrame, group: str, order: list[Column], name: str = "rn"
         F.when(F.lag("_last").over(prior).eqNullSafe(F.col("_first"))
                & F.lag(_PID).over(prior).isNotNull(),
                F.lag("_carried").over(prior)).otherwise(F.lit(0)).alias("_offset"),
+        # the first row of the next partition follows this one's last, if its group goes on there
+        F.struct("_last").alias("_end"),
+        F.when(F.lead("_first").over(prior).eqNullSafe(F.col("_last")), F.lead("_head").over(prior)).alias("_beyond"),
     )
-    local = s.withColumn("_local_rn", F.row_number().over(Window.partitionBy(_PID, group).orderBy(_IDX)))
+    here = Window.partitionBy(_PID, group).orderBy(_IDX)
+    local = s.withColumn("_local_rn", F.row_number().over(here))
+    if following:
+        local = local.withColumn("_next", F.lead(F.struct(F.lit(0), *following)).over(here))
     joined = local.join(F.broadcast(offsets), on=_PID, how="inner")
     rn = F.col("_local_rn") + F.when(g.eqNullSafe(F.col("_first")), F.col("_offset")).otherwise(F.lit(0))
-    return joined.select(*df.columns, rn.cast("int").alias(name))
+    after = F.coalesce("_next", F.when(g.eqNullSafe(F.col("_end._last")), F.col("_beyond"))) if following else None
+    return joined.select(*df.columns, rn.cast("int").alias(name), *[after[c].alias(new) for c, new in following.items()])
+
+
+def number_in_place(df: DataFrame, group: str, name: str = "position") -> DataFrame:
+    """Number the rows of each group 0, 1, 2 ... without gaps and without moving a row.
+
+    Every task numbers its own rows of a group from where the tasks before it
+    end. The rows are stored once, so that counting and numbering see the same
+    tasks; only one row per task and group is shuffled.
+    """
+    s = materialize(df.sortWithinPartitions(group).withColumns(
+        {_PID: F.spark_partition_id(), _IDX: F.monotonically_increasing_id()}))
+    before = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = s.groupBy(_PID, group).agg(F.count(F.lit(1)).alias("_rows"), F.min(_IDX).alias("_first")).select(
+        F.col(_PID).alias("_of"), F.col(group).alias("_group"), (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    here = (F.col(_PID) == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group"))
+    return s.join(F.broadcast(starts), here).select(*df.columns, (F.col(_IDX) + F.col("_shift")).alias(name))

@@ -39,20 +39,21 @@ def key_match_counts(dim: DataFrame, on: str) -> DataFrame:
 def join_audit(spark: SparkSession, fact: DataFrame, dim: DataFrame, on: str = "customer_id") -> DataFrame:
     """What an inner and a left join of fact to dim keep and lose, with conservation checks.
 
-    Each fact is matched against per-key dimension row counts, so the counts
-    of both joins come out of one left join without materialising fan-out
-    rows. A key listed twice in the dimension makes left_rows exceed fact_rows.
+    Both sides are counted per key before they meet, so the counts of both joins
+    come out of one left join of one row per key, with no fan-out and no
+    frequent key. A key listed twice in the dimension makes left_rows exceed
+    fact_rows.
     """
-    matched = fact.select(on).join(key_match_counts(dim, on), on=on, how="left")
-    m = F.coalesce(F.col("_dim_rows"), F.lit(0))
+    matched = fact.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).join(key_match_counts(dim, on), on=on, how="left")
+    n, m = F.col("_n"), F.coalesce(F.col("_dim_rows"), F.lit(0))
     facts = _struct_scalar(
         matched,
-        fact_rows=F.count(F.lit(1)),
-        null_key_rows=F.count_if(F.col(on).isNull()),
-        inner_rows=F.sum(m).cast("long"),
-        left_rows=F.sum(F.greatest(m, F.lit(1))).cast("long"),
-        mapped_rows=F.sum(F.when(m > 0, m).otherwise(F.lit(0))).cast("long"),
-        unmapped_rows=F.count_if(m == 0),
+        fact_rows=F.coalesce(F.sum(n), F.lit(0)),
+        null_key_rows=F.sum(F.when(F.col(on).isNull(), n)),
+        inner_rows=F.sum(n * m),
+        left_rows=F.sum(n * F.greatest(m, F.lit(1))),
+        mapped_rows=F.sum(F.when(m > 0, n * m)),
+        unmapped_rows=F.sum(F.when(m == 0, n)),
     )
     dim_rows = dim.select(F.count(F.lit(1))).scalar()
     row = _one_row(spark, facts.alias("f"), dim_rows.alias("dimension_rows"))
@@ -119,12 +120,12 @@ def row_funnel(spark: SparkSession, tx: DataFrame, dim: DataFrame, on: str = "cu
     )
     latest = keep_latest(valid_rows(tx))
     keys = dim.select(on).distinct().withColumn("_known", F.lit(True))
-    flagged = latest.select(on).join(keys, on=on, how="left")
+    flagged = latest.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).join(keys, on=on, how="left")
     facts = _struct_scalar(
         flagged,
-        latest=F.count(F.lit(1)),
-        mapped=F.count_if(F.col("_known").isNotNull()),
-        unmapped=F.count_if(F.col("_known").isNull()),
+        latest=F.coalesce(F.sum("_n"), F.lit(0)),
+        mapped=F.coalesce(F.sum(F.when(F.col("_known"), F.col("_n"))), F.lit(0)),
+        unmapped=F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)),
     )
     row = _one_row(spark, stages.alias("s"), facts.alias("f"))
     return row.select(

@@ -5,12 +5,17 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from paylens.functions.money import money
+from paylens.operators.joins import enrich
+from paylens.operators.ordering import number_rows
 from paylens.operators.versions import keep_latest
 from paylens.plans import common
+from paylens.sources.messages import parse_event_time
+from paylens.sources.schemas import TRANSACTION_COLUMNS
 
 DOUBLE_CHARGE_HOURS = 24
 
@@ -19,16 +24,44 @@ def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid version of each transaction with the period [valid_from, valid_to) in which it held.
 
     Rows that share an id and its updated_at are one version: the greatest by
-    time, amount, status, customer and date. Null ids count as one id. Repeats
-    go before the window, so only true versions are gathered per id.
+    time, amount, status, customer and date. Null ids count as one id. An id
+    with very many versions is spread over several tasks.
     """
     versions = keep_latest(common.valid_transactions(spark, data_dir), ["transaction_id", "updated_at"],
                            ["transaction_time", "amount", "status", "customer_id", "order_date"])
-    by_age = Window.partitionBy("transaction_id").orderBy(F.col("updated_at").asc_nulls_first())
-    return versions.select(
-        "transaction_id", "customer_id", "amount", "status", "transaction_time", "updated_at", "order_date",
-        F.row_number().over(by_age).cast("long").alias("version"), F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(by_age).alias("valid_to"), F.lead(F.lit(1)).over(by_age).isNull().alias("is_current"))
+    # an update time follows in every row but an id's last: only the first may lack one
+    numbered = number_rows(versions, "transaction_id", [F.col("updated_at").asc_nulls_first()], "version",
+                           following={"updated_at": "valid_to"})
+    return numbered.select(*TRANSACTION_COLUMNS, F.col("version").cast("long").alias("version"),
+                           F.col("updated_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue per province as known when the month closed, next to today's figures.
+
+    A version counts in the closed view if it held at the end of the month that
+    it is dated in, and in the current view if it holds now. Both are told from
+    the period in which it held, so one pass over the history gives all months.
+    Dates that are null or no date belong to no month.
+    """
+    held = transaction_history(spark, data_dir).where(F.try_to_date("order_date", "yyyy-MM-dd").isNotNull())
+    month = F.substring("order_date", 1, 7)
+    close = F.date_format(F.add_months(F.to_date(F.concat(month, F.lit("-01"))), 1), "yyyy-MM-dd 00:00:00")
+    close = parse_event_time(close)
+    facts = held.select("customer_id", "amount", "status", month.alias("month"), F.col("is_current").alias("current"), (
+        (F.col("valid_from").isNull() | (F.col("valid_from") < close)) & (F.col("valid_to").isNull() | (F.col("valid_to") >= close))
+    ).alias("closed")).where("closed OR current")
+
+    def figures(view: str) -> list[Column]:
+        counts = F.col(view)
+        return [F.count_if(counts).alias(f"{view}_tx"), F.coalesce(F.sum(F.when(counts, money("amount"))), F.lit(0)).alias(f"{view}_amount"),
+                F.count_if(counts & (F.col("status") == "SUCCESS")).alias(f"{view}_success")]
+
+    totals = enrich(facts, common.customer_dimension(spark, data_dir)).groupBy("month", "province").agg(
+        *figures("closed"), *figures("current"))
+    change = (F.col("current_amount") - F.col("closed_amount")).cast("double").alias("amount_change")
+    return totals.select("month", "province", *[F.col(f"{view}_{x}").cast("double" if x == "amount" else "long").alias(f"{view}_{x}")
+                                                for view in ("closed", "current") for x in ("tx", "amount", "success")], change)
 
 
 def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:

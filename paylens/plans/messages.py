@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import aggregates, joins, quality, reconcile
+from paylens.operators import aggregates, quality, reconcile
 from paylens.operators.versions import MESSAGE_VERSION_ORDER, TRANSACTION_VERSION_ORDER, keep_latest
 from paylens.plans import common
 from paylens.sources import tables
@@ -63,13 +63,10 @@ def unified_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [*TRANSACTION_VERSION_ORDER, "_export_first"]
     facts = keep_latest(export.unionByName(log).withColumn("_export_first", F.col("source") == F.lit("export")),
                         order_by=order).drop("_export_first")
-    mapped = joins.enrich(facts, common.customer_dimension(spark, data_dir))
     latest = F.max(F.struct(
         F.col("transaction_time").alias("t"), F.col("transaction_id").alias("id"),
-        F.col("amount").alias("a"), F.col("status").alias("s"), F.col("source").alias("src")))
-    agg = mapped.groupBy(*aggregates.CUSTOMER_GROUP).agg(*aggregates.customer_measures(), latest.alias("_l"))
-    return agg.select(
-        *aggregates.CUSTOMER_GROUP, "total_transactions", "total_amount", "success_count",
-        F.col("_l.id").alias("latest_transaction_id"), F.col("_l.a").alias("latest_amount"),
-        F.col("_l.s").alias("latest_status"), F.col("_l.t").alias("latest_transaction_time"),
-        F.col("_l.src").alias("latest_source"))
+        F.col("amount").alias("a"), F.col("status").alias("s"), F.col("source").alias("src"))).alias("_latest")
+    measures = aggregates.measures_per_customer(facts, common.customer_dimension(spark, data_dir), latest)
+    return aggregates.customer_report(measures.withColumn("latest_source", F.col("_latest.src"))).select(
+        *aggregates.CUSTOMER_GROUP, "total_transactions", "total_amount", "success_count", "latest_transaction_id",
+        "latest_amount", "latest_status", "latest_transaction_time", "latest_source")

@@ -109,7 +109,9 @@ def monthly_province_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer reference of the unmatched latest facts: rows, exact amount, first and last time."""
-    return aggregates.unmatched_by_reference(common.unmapped(spark, data_dir))
+    # totalled first, so that a frequent reference is one row when customers are looked up
+    totals = aggregates.totals_by_reference(common.latest_transactions(spark, data_dir))
+    return totals.join(common.raw_customers(spark, data_dir).select("customer_id"), "customer_id", "left_anti")
 
 
 def daily_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:

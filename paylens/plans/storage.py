@@ -10,7 +10,8 @@ from paylens.operators import layout, quality, reconcile
 from paylens.plans import common
 from paylens.session import output_dir, run_dir
 from paylens.sources import files, messages
-from paylens.sources.schemas import CUSTOMER_SCHEMA, TRANSACTION_SCHEMA
+from paylens.sources.schemas import CUSTOMER_SCHEMA, MESSAGE_SCHEMA, TRANSACTION_SCHEMA
+from paylens.sources.topic import publish_to_folder
 
 PARTITION_COLUMN = "province"
 MAX_ROWS_PER_FILE = 100_000
@@ -94,5 +95,7 @@ def write_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction row as a keyed JSON message for the transaction topic."""
-    return messages.encode_messages(common.raw_transactions(spark, data_dir))
+    """Publish each transaction row as a keyed JSON message to a new topic folder; the messages there."""
+    topic = run_dir(spark, "transaction-topic")
+    publish_to_folder(messages.encode_messages(common.raw_transactions(spark, data_dir)), topic, "transactions")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(topic).select("key", "value")

@@ -13,12 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.money import exact_average, exact_sum_decimal, round_half_up
+from paylens.operators.aggregates import status_totals
+from paylens.operators.quality import valid_rows
+from paylens.plans import common
+from paylens.plans.history import customer_master
 from paylens.session import run_dir
 from paylens.sources import tables
-from paylens.sources.messages import decode_messages
-from paylens.streaming import jobs
+from paylens.sources.messages import decode_messages, encode_messages, parse_event_time
+from paylens.sources.topic import publish_to_folder
+from paylens.streaming import jobs, revisions
 from paylens.streaming.sources import landed_stream
 
+MID_YEAR, AUTUMN = "2025-07-01 00:00:00", "2025-10-01 00:00:00"
+PUBLISHED_TOPIC = "transactions"
 TOTALS_COLUMNS = ["status", "transaction_count", "total_amount", "avg_amount"]
 
 
@@ -39,6 +46,16 @@ def _drain(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def land_arrivals(spark: SparkSession, data_dir: str, folder: str, since: str | None = None, until: str | None = None) -> None:
+    """Add the topic's messages with a broker time from `since` to before `until` (UTC) to a landing folder."""
+    arrived = tables.messages(spark, data_dir)
+    if since:
+        arrived = arrived.where(F.col("timestamp") >= parse_event_time(F.lit(since)))
+    if until:
+        arrived = arrived.where(F.col("timestamp") < parse_event_time(F.lit(until)))
+    arrived.write.mode("append").parquet(folder)
+
+
 def run_to_parquet(spark: SparkSession, df: DataFrame, label: str) -> str:
     """Append a stream to a new Parquet sink until the input is drained; return the sink path."""
     base = run_dir(spark, label)
@@ -139,3 +156,76 @@ def stream_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     _drain(jobs.start_stream(_status_totals_stream(spark, data_dir), sink="console", mode="complete",
                              checkpoint=f"{base}/totals", num_rows=20))
     return jobs.valid_events(decode_messages(tables.messages(spark, data_dir)))
+
+
+def stream_province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per province over the newest versions so far, kept through a stop and a restart.
+
+    The topic arrives in two portions. The stream stops after the first and goes
+    on from its checkpoint with the second, whose newer versions revise the totals.
+    """
+    base = run_dir(spark, "stream-province-totals")
+    customer_master(spark, data_dir).select("customer_id", "province").write.parquet(f"{base}/customers")
+    for since, until in ((None, MID_YEAR), (MID_YEAR, None)):
+        land_arrivals(spark, data_dir, f"{base}/landing", since, until)
+        _drain(revisions.keep_province_totals(
+            decode_messages(landed_stream(spark, f"{base}/landing")), spark.read.parquet(f"{base}/customers"),
+            f"{base}/revenue", f"{base}/checkpoint"))
+    return revisions.province_totals(spark, f"{base}/revenue")
+
+
+def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid events of a topic whose stream stopped half way and went on from its checkpoint.
+
+    Running totals per status are kept alongside; both streams stop and start
+    again together, and the totals must equal those of the whole topic.
+    """
+    base = run_dir(spark, "stream-restart")
+    for since, until in ((None, MID_YEAR), (MID_YEAR, None)):
+        land_arrivals(spark, data_dir, f"{base}/landing", since, until)
+        _drain(jobs.append_valid_events(landed_stream(spark, f"{base}/landing"), f"{base}/valid_events", f"{base}/checkpoints/valid"))
+        _drain(jobs.keep_status_totals(landed_stream(spark, f"{base}/landing"), f"{base}/totals", f"{base}/checkpoints/totals"))
+    history = spark.read.parquet(f"{base}/totals")
+    last = history.where(F.col("batch_id") == history.select(F.max("batch_id")).scalar()).select(*TOTALS_COLUMNS)
+    batch = status_totals(jobs.valid_events(decode_messages(tables.messages(spark, data_dir)))).select(*TOTALS_COLUMNS)
+    if not last.exceptAll(batch).isEmpty() or not batch.exceptAll(last).isEmpty():
+        raise RuntimeError("restarted running totals differ from totals over the whole topic")
+    return spark.read.parquet(f"{base}/valid_events")
+
+
+def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events of a stream that first starts at the topic's latest position.
+
+    The first portion of the topic is there before that start, the second
+    arrives while the stream runs, and the third while it is stopped.
+    """
+    base = run_dir(spark, "stream-from-latest")
+    land_arrivals(spark, data_dir, f"{base}/landing", until=MID_YEAR)
+
+    def start(trigger: str):
+        return jobs.append_valid_events(landed_stream(spark, f"{base}/landing"), f"{base}/valid_events", f"{base}/checkpoint",
+                                        trigger=trigger, starting="latest")
+
+    running = start("1 second")
+    try:
+        land_arrivals(spark, data_dir, f"{base}/landing", MID_YEAR, AUTUMN)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    land_arrivals(spark, data_dir, f"{base}/landing", since=AUTUMN)
+    _drain(start("available_now"))
+    return spark.read.parquet(f"{base}/valid_events")
+
+
+def publish_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export to a topic and sort its events into valid and rejected ones, each in a table of its own."""
+    base = run_dir(spark, "publish-and-stream")
+    publish_to_folder(encode_messages(common.raw_transactions(spark, data_dir)), f"{base}/topic", PUBLISHED_TOPIC)
+    decoded = decode_messages(landed_stream(spark, f"{base}/topic"))
+    outputs = {"valid_events": valid_rows(decoded), "dead_letters": jobs.rejected_events(decoded)}
+    queries = [jobs.start_stream(rows, sink="parquet", path=f"{base}/{name}", checkpoint=f"{base}/checkpoints/{name}")
+               for name, rows in outputs.items()]
+    for query in queries:
+        _drain(query)
+    valid, rejected = (spark.read.parquet(f"{base}/{name}") for name in outputs)
+    return valid.withColumn("error_reason", F.lit(None).cast("string")).unionByName(rejected)

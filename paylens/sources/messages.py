@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from paylens.functions.money import is_finite
 from paylens.sources.files import TIMESTAMP_TEXT
@@ -56,27 +56,41 @@ def publish(messages: DataFrame, brokers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
 
 
-def decode_messages(df: DataFrame, schema: StructType = EVENT_JSON_SCHEMA) -> DataFrame:
+def _json_object(value: str, schema: StructType) -> Column:
+    """The fields of a message body that is one JSON object and nothing else; null for any other."""
+    # Read as the one element of an array: text after the object, or a second object, then breaks the
+    # array instead of being passed over.
+    events = F.from_json(F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]")), ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(events) == 1, F.get(events, F.lit(0)))
+
+
+def amount_sent_as_text(value: str = "value") -> Column:
+    """The number that a message's amount spells, where it was sent as text; null for any other text.
+
+    Accepted are digits with an optional minus sign and decimals, with or without spaces around them.
+    """
+    text = F.trim(_json_object(value, StructType([StructField("amount", StringType())]))["amount"])
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text).cast("double")
+
+
+def decode_messages(df: DataFrame, schema: StructType = EVENT_JSON_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed transaction fields, the key as text, and broker lineage.
 
     Fields are taken from the JSON by exact name; unknown fields are ignored.
     A quoted, absent or null amount is null. A null value, malformed JSON or
     anything other than a JSON object gives null for every field. Works on
     batch and streaming DataFrames alike. schema is the JSON body's schema
-    (times as text); it must have the seven transaction fields.
+    (times as text); it must have the seven transaction fields. keep names
+    columns of the message that stay as they are, after the others.
     """
-    # Read as the one element of an array: text after the object, or a second object, then breaks the
-    # array instead of being passed over.
-    whole = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    events = F.from_json(whole, ArrayType(schema), STRICT_JSON)
-    event = F.when(F.size(events) == 1, F.get(events, F.lit(0)))
     return df.select(
         F.col("key").cast("string").alias("kafka_key"),
-        event.alias("_event"),
+        _json_object("value", schema).alias("_event"),
         F.col("topic").alias("kafka_topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
+        *keep,
     ).select(
         "kafka_key",
         F.col("_event.transaction_id").alias("transaction_id"),
@@ -87,4 +101,5 @@ def decode_messages(df: DataFrame, schema: StructType = EVENT_JSON_SCHEMA) -> Da
         parse_event_time("_event.updated_at").alias("updated_at"),
         F.col("_event.order_date").alias("order_date"),
         *LINEAGE_COLUMNS,
+        *keep,
     )

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paylens.functions.rules import error_reason, transaction_rules
 from paylens.operators.aggregates import status_totals
 from paylens.operators.quality import rejected_rows, tag_errors, valid_rows
-from paylens.sources.messages import decode_messages
-from paylens.sources.schemas import LINEAGE_COLUMNS, TRANSACTION_COLUMNS
+from paylens.sources.messages import amount_sent_as_text, decode_messages
+from paylens.sources.schemas import LINEAGE_COLUMNS, MESSAGE_SCHEMA, TRANSACTION_COLUMNS
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
@@ -30,6 +31,12 @@ def rejected_events(decoded: DataFrame) -> DataFrame:
     return rejected_rows(decoded)
 
 
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """Invalid messages as they were sent, with error_reason, so that they can be judged again later."""
+    columns = tuple(MESSAGE_SCHEMA.fieldNames())
+    return rejected_rows(decode_messages(messages, keep=columns)).select(*columns, "error_reason")
+
+
 def running_status_totals(messages: DataFrame) -> DataFrame:
     """Running per-status totals over the valid events of a message stream."""
     return status_totals(valid_events(decode_messages(messages)))
@@ -43,10 +50,15 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def _started_before(df: DataFrame, checkpoint: str) -> bool:
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(checkpoint, "commits")
+    return path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).exists(path)
+
+
 def start_stream(df: DataFrame, sink: str, checkpoint: str, path: str | None = None,
                  mode: str = "append", trigger: str | None = "available_now",
                  num_rows: int = 20, query_name: str | None = None,
-                 batch_writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                 batch_writer: Callable[[DataFrame, int], None] | None = None, starting: str = "earliest") -> StreamingQuery:
     """Start a streaming query with its own checkpoint.
 
     sink is 'parquet' (append only), 'console' (untruncated, num_rows per
@@ -54,7 +66,14 @@ def start_stream(df: DataFrame, sink: str, checkpoint: str, path: str | None = N
     id). trigger is 'available_now' (drain the input, then stop), 'once', or
     a processing-time interval such as '5 seconds'. Restarting with the same
     checkpoint resumes the input position and any aggregate state.
+
+    starting='latest' leaves out all messages that are there at the very first
+    start; it means nothing once the checkpoint exists. It is for landed files (a
+    Kafka stream has its own option) and for streams without an aggregate.
     """
+    if starting == "latest" and not _started_before(df, checkpoint):
+        # a first batch that counts everything present as read and gives the sink no row
+        start_stream(df.where(F.lit(False)), sink, checkpoint, path, mode, num_rows=num_rows, batch_writer=batch_writer).awaitTermination()
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -81,6 +100,21 @@ def history_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def recovery_writer(valid: str, remaining: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch writer that judges dead letters again, with an amount sent as text taken for its number.
+
+    Events that pass go to `valid`, the others, as they were, to `remaining`.
+    Each batch has its own folder in both, so a replayed one counts once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = decode_messages(batch, keep=("value",)).withColumn("_mended", F.coalesce("amount", amount_sent_as_text())).drop("value")
+        passes = error_reason(transaction_rules(amount="_mended")).isNull()
+        recovered = rows.where(passes).withColumn("amount", F.col("_mended"))
+        history_writer(valid)(recovered.select(*TRANSACTION_COLUMNS, *LINEAGE_COLUMNS), batch_id)
+        history_writer(remaining)(rejected_events(rows.where(~passes).drop("_mended")), batch_id)
+    return write
+
+
 def batch_stats_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer recording, per micro-batch, input, valid and invalid message counts."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -111,11 +145,11 @@ def replay_updates(history: DataFrame, key: str = "status") -> DataFrame:
             .drop("_r", "batch_id"))
 
 
-def append_valid_events(messages: DataFrame, table: str, checkpoint: str,
-                        trigger: str | None = "available_now") -> StreamingQuery:
+def append_valid_events(messages: DataFrame, table: str, checkpoint: str, trigger: str | None = "available_now",
+                        starting: str = "earliest") -> StreamingQuery:
     """Decode and validate a message stream and append valid events to a Parquet table."""
     return start_stream(valid_events(decode_messages(messages)), sink="parquet", path=table,
-                        checkpoint=checkpoint, trigger=trigger)
+                        checkpoint=checkpoint, trigger=trigger, starting=starting)
 
 
 def keep_status_totals(messages: DataFrame, history: str, checkpoint: str, mode: str = "complete",

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from paylens.operators import joins
 from paylens.operators.reconcile import join_audit
 from paylens.plans.joining import adaptive_join
+from paylens.session import scoped_conf
 from tests.plans import count_of, plan_text
 from tests.rows import customers, multiset, transactions, tx_row
 
@@ -26,8 +27,10 @@ def dim(spark):
 
 
 def brute_inner(spark):
-    f, d = facts(spark), dim(spark)
-    return joins.enrich(f, d, strategy="auto")
+    """The inner join's rows by a loop over all pairs."""
+    people = dim(spark).collect()
+    return sorted(((f.customer_id, f.transaction_id, *f[2:], *d[1:]) for f in facts(spark).collect() for d in people
+                   if f.customer_id is not None and f.customer_id == d.customer_id), key=repr)
 
 
 def test_key_first_then_fact_then_dimension_columns(spark):
@@ -45,7 +48,8 @@ def test_inner_join_matches_exact_ids_only(spark):
 
 
 def test_strategies_give_the_inner_join_rows(spark):
-    expected = multiset(brute_inner(spark))
+    expected = brute_inner(spark)
+    assert multiset(joins.enrich(facts(spark), dim(spark))) == expected
     for strategy in ("merge", "broadcast", "shuffle_hash"):
         assert multiset(joins.enrich(facts(spark), dim(spark), strategy=strategy)) == expected
     assert multiset(joins.salted_join(facts(spark), dim(spark), buckets=8)) == expected
@@ -151,3 +155,28 @@ def test_marked_join_audit_equals_key_count_audit(spark):
     assert tuple(a) == tuple(b)
     halves = joins.split_marked(marked)
     assert multiset(halves.mapped) == multiset(brute_inner(spark))
+
+
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
+
+def test_hot_facts_stay_where_they_are(spark):
+    """Only the other facts and the customers are shuffled, also where Spark would broadcast nothing by itself."""
+    fact = spark.range(2000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("c"), F.col("id") % 900)).alias("customer_id"), "id")
+    dim = spark.createDataFrame([("hot", "a"), ("hot", "b"), *((f"c{i}", "x") for i in range(800))], "customer_id string, name string")
+    with scoped_conf(spark, NO_AUTOMATIC_BROADCAST):
+        for limit in (1 << 20, 30):  # the second sends the hot customer's two rows one by one
+            joined = joins.split_hot_join(fact, dim, joins.hot_key_values(fact), broadcast_limit=limit)
+            plan = plan_text(joined)
+            assert count_of(plan, "SortMergeJoin") == 1
+            assert count_of(plan, "Exchange") - count_of(plan, "BroadcastExchange") - count_of(plan, "ReusedExchange") == 2
+            assert multiset(joined) == multiset(fact.join(dim, "customer_id"))
+
+
+def test_unmatched_facts_need_no_aggregate(spark):
+    """Spark splits a frequent key only where neither side of a join is an aggregate on it."""
+    fact = spark.range(100).select(F.concat(F.lit("c"), F.col("id") % 9).alias("customer_id"), "id")
+    dim = spark.createDataFrame([("c1", "a"), ("c1", "b"), ("c2", None)], "customer_id string, name string")
+    with scoped_conf(spark, NO_AUTOMATIC_BROADCAST):
+        unmapped = joins.split_matches(fact, dim).unmapped
+        assert count_of(plan_text(unmapped), "Aggregate") == 0 and unmapped.count() == 78

@@ -100,3 +100,18 @@ def test_encoded_messages_decode_to_the_row(spark, values):
 
     want = sorted(((t, c, finite(a), s, naive(tt), naive(u), d) for t, c, a, s, tt, u, d in rows), key=repr)
     assert back == want
+
+
+def test_the_next_row_is_found_across_partitions(spark):
+    """One id holds most rows and so spans several partitions of the layout."""
+    frame = spark.range(0, 5000, 1, 8).select(F.when(F.col("id") % 10 == 0, F.concat(F.lit("g"), F.col("id") % 70)).alias("g"), "id")
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        got = number_rows(frame, "g", [F.col("id").asc()], following={"id": "next"}).withColumn("part", F.spark_partition_id()).collect()
+    groups = {}
+    for r in got:
+        groups.setdefault(r.g, []).append((r.rn, r.id, r.next))
+    for rows in groups.values():
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+        assert [r[2] for r in rows] == [r[1] for r in rows[1:]] + [None]
+    assert len({r.part for r in got if r.g is None}) > 1

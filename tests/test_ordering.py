@@ -53,9 +53,9 @@ def test_global_positions_follow_the_order(spark):
     rows = got.collect()
     assert sorted(r.position for r in rows) == list(range(1, df.count() + 1))
     want = df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    assert sorted(map(tuple, got.select("position", "g", "v", "s").collect()), key=repr) == \
-        sorted(map(tuple, want.select("position", "g", "v", "s").collect()), key=repr) or \
-        sorted((r.v, r.s) for r in got.collect()) == sorted((r.v, r.s) for r in want.collect())
+    # rows tied on the order may swap places, so the group that they belong to is left out
+    assert sorted(map(tuple, got.select("position", "v", "s").collect()), key=repr) == \
+        sorted(map(tuple, want.select("position", "v", "s").collect()), key=repr)
     by_pos = sorted(rows, key=lambda r: r.position)
     keys = [(-(r.v if r.v is not None else float("-inf")), r.s) for r in by_pos]
     assert keys == sorted(keys)
