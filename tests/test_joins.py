@@ -142,7 +142,7 @@ def test_skew_study_strategies_agree(spark, small_dir):
 
 def test_skip_blank_keys_for_inner_and_left(spark):
     inner = joins.enrich(facts(spark), dim(spark), skip_blank_keys=True)
-    assert multiset(inner) == multiset(brute_inner(spark))
+    assert multiset(inner) == brute_inner(spark)
     left = joins.enrich(facts(spark), dim(spark), how="left", skip_blank_keys=True)
     assert multiset(left) == multiset(joins.enrich(facts(spark), dim(spark), how="left"))
 
@@ -154,7 +154,7 @@ def test_marked_join_audit_equals_key_count_audit(spark):
     b = join_audit(spark, facts(spark), dim(spark)).first()
     assert tuple(a) == tuple(b)
     halves = joins.split_marked(marked)
-    assert multiset(halves.mapped) == multiset(brute_inner(spark))
+    assert multiset(halves.mapped) == brute_inner(spark)
 
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
