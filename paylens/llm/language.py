@@ -136,10 +136,14 @@ def decode(model: LanguageModel, grams: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """The rows with `lang_pred`, `score` (0 to 1) and `ambiguous` (two languages almost alike)."""
+    """The rows with `lang_pred`, `score` (0 to 1) and `ambiguous` (two languages almost alike).
+
+    They take the place of columns with these names; all others stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    # until a row is labelled, `ambiguous` tells whether it has a letter
     out = docs.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(0.0),
-                            "ambiguous": F.lit(False), "has_letter": F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))})
+                            "ambiguous": F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))})
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -147,7 +151,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", least_ma
             for part in slices(batch, text):
                 for begin in range(0, len(part), 256):
                     rows = part.slice(begin, 256)
-                    lettered = rows.column("has_letter").to_numpy(zero_copy_only=False)
+                    lettered = rows.column("ambiguous").to_numpy(zero_copy_only=False)
                     names, score, lead = np.full(len(rows), UNKNOWN, object), np.zeros(len(rows)), np.ones(len(rows))
                     if model.languages:
                         best, score, lead = decode(model, gram_counts(rows.column(text), np.arange(len(rows)), len(rows)))
@@ -159,4 +163,4 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", least_ma
                         rows = rows.set_column(at, rows.schema.field(name), pa.array(values, rows.schema.field(name).type))
                     yield rows
 
-    return out.mapInArrow(labelled, out.schema).drop("has_letter")
+    return out.mapInArrow(labelled, out.schema)

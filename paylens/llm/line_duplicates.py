@@ -9,6 +9,9 @@ candidates, and a banded bit-parallel edit distance decides. Where very many
 lines share a segment, they are cut into more segments, of which similar lines
 share all but a few.
 
+A line repeats another if one within the edits stands before it: likeness alone
+does not make a chain of lines repeats of its first one.
+
 Distances count characters. Lines shorter than `min_chars` only repeat exact
 copies. Defined results: blank lines are no lines; null texts have none; every
 row is a document of its own, also where ids are null or repeat.
@@ -22,11 +25,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from paylens.llm.linking import id_filter, link_groups, passes
+from paylens.llm.linking import BLOCK, groups, id_filter, link_groups, passes
 from paylens.llm.tables import numbered, stored
 from paylens.llm.words import mixed, position_powers, slices
 
@@ -231,16 +236,61 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
     return whole.withColumnRenamed("component", "class")
 
 
+def lines_with_earlier(members: DataFrame, edits: int) -> DataFrame:
+    """The ids of those members (class, id, place, line) that have a line within `edits` before them in their class.
+
+    `place` orders lines by where they first stand. Most are near the first line of
+    their class. Each of the others is compared with all lines of its class, in
+    blocks of bounded size.
+    """
+    heads = stored(members.groupBy("class").agg(F.min_by(F.struct("id", "line"), "place").alias("head")), "line-heads")
+
+    def near_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = zip(batch.column("line").to_pylist(), batch.column("head").to_pylist())
+            yield batch.append_column("near", pa.array([within_edits(a, b, edits) for a, b in lines], pa.bool_()))
+
+    schema = StructType([*members.schema, StructField("head", StringType()), StructField("near", BooleanType())])
+    compared = stored(members.join(heads, "class").where("id != head.id").select(*members.columns, F.col("head.line").alias("head"))
+                      .mapInArrow(near_head, schema), "lines-by-head")
+    asking = compared.where("NOT near").select(*members.columns)
+    sizes = members.groupBy("class").agg(F.ceil(F.count("*") / BLOCK).alias("parts")).join(
+        asking.groupBy("class").agg(F.ceil(F.count("*") / BLOCK).alias("asking_parts")), "class")
+
+    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        mine, others = F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        rows = rows.join(sizes, "class").withColumn("mine", mine).withColumn("of", others)
+        pair = ("of", "mine") if asks else ("mine", "of")
+        return rows.select(F.xxhash64("class", *pair).alias("work"), F.lit(asks).alias("asks"), "id", "place.*", "line")
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches):
+            asks, ids = group.column("asks").to_numpy(), group.column("id").to_numpy()
+            places = [pc.fill_null(group.column(c), -(1 << 63)).to_numpy() for c in ("number", "row", "doc_id")]
+            rank = np.argsort(np.lexsort(places))
+            matches = similar_lines(group.column("line").combine_chunks(), edits)
+            found = [i for i in np.flatnonzero(asks)
+                     if len(others := np.flatnonzero(~asks & (rank < rank[i]) & (ids != ids[i]))) and len(matches(i, others))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found])], names=["id"])
+
+    work = dealt(asking, "asking_parts", "parts", True).union(dealt(members, "parts", "asking_parts", False))
+    return compared.where("near").select("id").union(
+        work.repartition("work").sortWithinPartitions("work").mapInArrow(answered, "id long")).distinct()
+
+
 def row_repeats(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """(row, doc_id, n_lines, found) of documents (row, doc_id, text); `found` has the (number, class) of repeats."""
-    classes = line_classes(docs, edits, min_chars)
+    classes = stored(line_classes(docs, edits, min_chars), "line-classes")
     lines = stored(line_table(docs), "lines")
-    classed = lines.where("id IS NOT NULL").join(classes, "id", "left").select(
-        "row", "doc_id", "number", F.coalesce("class", "id").alias("class"))
-    place = F.struct("doc_id", "row", "number")
-    firsts = (classed.groupBy("class").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last").select("class", "first"))
-    repeats = (classed.join(firsts, "class").where(~place.eqNullSafe(F.col("first"))).groupBy("row")
+    place = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row", F.col("number").cast("long").alias("number"))
+    # stored, so that Spark can split a very common line when its occurrences look up the first
+    firsts = stored(lines.where("id IS NOT NULL").groupBy("id").agg(F.min(place).alias("place"), F.count("*").alias("n"))
+                    .join(classes, "id", "left").where("n > 1 OR class IS NOT NULL"), "first-lines")
+    texts = line_texts(docs, classes.select("id"), min_chars)
+    members = stored(firsts.where("class IS NOT NULL").join(texts, "id").select("class", "id", "place", "line"), "classed-lines")
+    known = stored(firsts.join(lines_with_earlier(members, edits).withColumn("near", F.lit(True)), "id", "left").select(
+        "id", F.coalesce("class", "id").alias("class"), F.when(F.col("near").isNull(), F.col("place")).alias("first")), "repeated-lines")
+    repeats = (lines.join(known, "id").where(~place.eqNullSafe(F.col("first"))).groupBy("row")
                .agg(F.array_sort(F.collect_list(F.struct("number", "class"))).alias("found")))
     none = F.array().cast("array<struct<number:int,class:long>>")
     return lines.groupBy("row", "doc_id").agg(F.count("id").alias("n_lines")).join(repeats, "row", "left").select(

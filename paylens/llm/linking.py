@@ -142,7 +142,7 @@ def open_groups(members: DataFrame, whole: DataFrame) -> DataFrame:
     return named.join(spanning.where("low < high").select("key", "n"), "key")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of one key after another, from batches sorted by their first column."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -157,7 +157,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def block_links(groups: DataFrame, things: DataFrame, similar: Similar, block: int = BLOCK) -> DataFrame:
+def block_links(crowds: DataFrame, things: DataFrame, similar: Similar, block: int = BLOCK) -> DataFrame:
     """Links (a, b) between components, enough to join all that have similar members in one of the open groups.
 
     A group is dealt into blocks, and each pair of blocks is a task's work of
@@ -165,14 +165,14 @@ def block_links(groups: DataFrame, things: DataFrame, similar: Similar, block: i
     from one place and candidate places to those that are similar to it.
     """
     blocks = F.ceil(F.col("n") / block)
-    dealt = (groups.withColumn("mine", F.pmod(F.xxhash64("id"), blocks))
+    dealt = (crowds.withColumn("mine", F.pmod(F.xxhash64("id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .select(F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("work"),
                      (F.col("mine") > F.col("other")).alias("right"), (F.col("mine") == F.col("other")).alias("own"),
                      "id", "component"))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
+        for group in groups(batches):
             right, own, ids, label = (group.column(c).to_numpy() for c in ("right", "own", "id", "component"))
             if (label == label[0]).all():
                 continue
@@ -219,10 +219,10 @@ def link_groups(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
             .join(things.withColumnsRenamed({"id": "b", "thing": "of_b"}).hint("merge"), "b"))
     links = stored(alike(both), "links")
     whole = components(links)
-    groups = stored(open_groups(scan.where("b IS NULL").select("key", F.col("a").alias("id")), whole), "open-groups")
+    crowds = stored(open_groups(scan.where("b IS NULL").select("key", F.col("a").alias("id")), whole), "open-groups")
     if narrower:
-        large = groups.where(F.col("n") > BLOCK).select("id").distinct()
-        groups = groups.where(F.col("n") <= BLOCK).unionByName(
+        large = crowds.where(F.col("n") > BLOCK).select("id").distinct()
+        crowds = crowds.where(F.col("n") <= BLOCK).unionByName(
             open_groups(narrower(things.join(large, "id", "left_semi")), whole))
-    more = stored(block_links(groups, things, similar), "further-links")
+    more = stored(block_links(crowds, things, similar), "further-links")
     return links.union(more), joined_components(whole, more)

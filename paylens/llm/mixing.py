@@ -5,7 +5,10 @@ its source's size. The whole part is certain; the fraction is decided by pairing
 and moving word mass at random from one side to the other until one of the two
 has no fraction left. A pair keeps its sum, so a source's words stay on target.
 
-Inside a block of a source, each document is paired with all smaller ones
+The few documents that hold a large part of their source are settled first, each
+against all others of the source together; these then take up what the large ones
+leave of the target, with up to `most_copies` copies each. The rest is dealt into
+blocks. Inside a block of a source, each document is paired with all smaller ones
 together, the largest first, so that what is left over is a small document. The
 leftovers, one a block, are paired with each other in a reduction tree until one
 document a source remains.
@@ -25,11 +28,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from paylens.llm.tables import numbered, stored
 
 BLOCK_ROWS = 20_000
 MOST_COPIES = 3.0
+LARGE = 1 / 500  # of a source's words; a source has at most 500 such documents
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -97,6 +102,25 @@ def settle_leftovers(size: np.ndarray, parts: np.ndarray, draw: np.ndarray) -> n
     return parts
 
 
+def settle_large(size: np.ndarray, target: float, whole: float, most_copies: float, draw: np.ndarray) -> np.ndarray:
+    """Copies of a source's large documents, in falling order of size, of `whole` words of which `target` are wanted.
+
+    Each is taken as often as its expectation says, rounded up or down at random,
+    if the documents after it can then still meet the target, and else as often
+    as lets them come nearest to it.
+    """
+    copies = np.zeros(len(size))
+    for i in range(len(size)):
+        expected, after = min(target / whole, most_copies), max(0.0, whole - size[i])
+        wanted = np.floor(expected) + (draw[i] < expected % 1)
+        choices = np.arange(np.floor(most_copies) + 1)
+        left = target - choices * size[i]
+        missed = np.maximum(-left, np.maximum(left - most_copies * after, 0))
+        copies[i] = min(zip(np.round(missed, 6), np.abs(choices - wanted), choices))[2]
+        target, whole = max(0.0, target - copies[i] * size[i]), after
+    return copies
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id", text: str = "text",
                 source: str = "source", most_copies: float = MOST_COPIES, seed: int = 0,
                 block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -116,13 +140,27 @@ def row_copies(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id"
                                F.when(F.col(doc_id).isNull(), F.hash(text)).alias("unnamed"),
                                word_count(text).alias("size")), "mix-sizes")
     targets = source_targets(sizes, weights, most_copies)
-    expected = F.least(F.lit(most_copies), F.col("target") / F.col("source_size"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed), "unnamed"), F.lit(1 << 52)) / float(1 << 52)
+    sized = (sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+             .withColumn("draw", draw))
+
+    def settled(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["size", "doc_id", "unnamed"], ascending=[False, True, True], kind="stable")
+        return rows.assign(copies=settle_large(rows["size"].to_numpy(float), rows["target"].iloc[0], rows["source_size"].iloc[0],
+                                               most_copies, rows["draw"].to_numpy()).astype(np.int32))
+
+    is_large = F.col("size") > LARGE * F.col("source_size")
+    large = sized.where(is_large)
+    large = stored(large.groupBy("source").applyInPandas(settled, StructType([*large.schema, StructField("copies", IntegerType())])),
+                   "mix-large")
+    taken = large.groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("large_size"), F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    rest = (F.col("target") - F.coalesce("taken", F.lit(0))) / (F.col("source_size") - F.coalesce("large_size", F.lit(0)))
+    expected = F.greatest(F.lit(0.0), F.least(F.lit(most_copies), rest))
     rows = (
-        sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        .withColumn("expected", F.when(F.col("size") == 0, 1.0).otherwise(expected))
+        sized.where(~is_large).join(taken, F.col("source").eqNullSafe(F.col("of")), "left")
+        .withColumn("expected", F.when(F.col("size") == 0, 1.0).otherwise(expected)).drop("of", "taken", "large_size")
         .withColumn("whole", F.floor(F.col("expected") + 1e-12))
         .withColumn("part", F.greatest(F.lit(0.0), F.col("expected") - F.col("whole")))
-        .withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(seed), "unnamed"), F.lit(1 << 52)) / float(1 << 52))
         .drop("expected")
     )
     count = sizes.count()
@@ -157,14 +195,16 @@ def row_copies(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id"
     out = decided[0]
     for more in decided[1:]:
         out = out.unionByName(more)
-    return out.select("row", "doc_id", "source", "size", "source_size", "target",
-                      (F.col("whole") + F.col("part")).cast("int").alias("copies"))
+    columns = ["row", "doc_id", "source", "size", "source_size", "target"]
+    return out.select(*columns, (F.col("whole") + F.col("part")).cast("int").alias("copies")).union(large.select(*columns, "copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id", **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, `copy` counting from 1."""
     rows = numbered(docs, "mix-documents")
-    taken = (row_copies(rows.select("doc.*", F.col("row").alias("_row")), weights, doc_id, **options).where("copies > 0")
+    needed = {doc_id, options.get("text", "text"), options.get("source", "source")}
+    taken = (row_copies(rows.select(*[F.col("doc")[c].alias(c) for c in needed], F.col("row").alias("_row")), weights, doc_id,
+                        **options).where("copies > 0")
              .select("row", F.sequence(F.lit(1), "copies").alias("_taken_copies")))
     columns = [F.col(f"doc.{c}") for c in docs.columns if c != "copy"]
     return rows.join(taken.hint("merge"), "row").select(*columns, F.explode("_taken_copies").alias("copy"))

@@ -219,6 +219,31 @@ def test_near_lines_with_a_common_start_are_all_found(spark, pairs):
     assert {r.doc_id: r.repeats for r in rows} == {i: [0] * (i % 2) for i in range(2 * pairs)}
 
 
+def test_repeats_equal_a_search_through_all_earlier_lines(spark):
+    """Lines made up for the test: chains of edits, in which likeness does not reach from end to end."""
+    draw = random.Random(9)
+    lines = []
+    for _ in range(12):
+        line = "".join(draw.choices("abcdefgh ", k=40)) + "."
+        for _ in range(draw.randint(1, 25)):
+            lines.append(line)
+            at = draw.randrange(40)
+            line = line[:at] + draw.choice("XYZ") + line[at + 1:]
+    draw.shuffle(lines)
+    base = "x" * 20 + "0000" + "y" * 20
+    lines += [base, base.replace("0000", "1111"), base.replace("0000", "1100"), "short", "short", "shore", lines[0]]
+    texts = ["\n".join(lines[i:i + 3]) for i in range(0, len(lines), 3)]
+    expected, seen = {}, []
+    for i, text in enumerate(texts):
+        expected[i] = []
+        for number, line in enumerate(text.split("\n")):
+            if any(line == other or min(len(line), len(other)) >= 30 and distance(line, other) <= 2 for other in seen):
+                expected[i].append(number)
+            seen.append(line)
+    rows = line_duplicates.repeated_lines(docs(spark, texts).repartition(3)).collect()
+    assert {r.doc_id: r.repeats for r in rows} == expected
+
+
 def test_repeated_lines_are_cut(spark):
     texts = [PROSE + "\nown line", "first\n" + PROSE.replace("quick", "quirk"), PROSE, None, ""]
     rows = {r.doc_id: r for r in line_duplicates.repeated_lines(docs(spark, texts)).collect()}
@@ -281,3 +306,45 @@ def test_a_large_group_is_linked_in_linear_work(spark):
     docs = [(i, " ".join(base[:i % 190] + [f"new{i}"] + base[i % 190:])) for i in range(300)] + [(999, "another text of its own")]
     found = near_duplicates.duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(row["doc_id"], row["class_id"]) for row in found} == {(i, 0) for i in range(300)} | {(999, 999)}
+
+
+def plain_targets(sizes, weights):
+    """Shares by weight, where what a source cannot take at three copies is dealt again among the others."""
+    targets, left = {}, sum(sizes.values())
+    while True:
+        share = {k: left * weights[k] / sum(weights[o] for o in sizes if o not in targets) for k in sizes if k not in targets}
+        full = [k for k in share if share[k] > 3 * sizes[k]]
+        if not full:
+            return targets | share
+        targets |= {k: 3 * sizes[k] for k in full}
+        left -= sum(3 * sizes[k] for k in full)
+
+
+def test_a_document_larger_than_its_target_leaves_room_for_the_others(spark):
+    """Sources made up for the test: one has a document that outweighs its target, one has a single document."""
+    sizes = [("a", 3000), *(("a", 100 + i) for i in range(9)), *(("b", 50 + i % 40) for i in range(900)), ("c", 700)]
+    frame = docs(spark, ["w " * n for _, n in sizes], source=[s for s, _ in sizes])
+    mix = mixing.mix_sources(frame, (1, 9, 1)).toPandas()
+    taken = (mix.copies * mix["size"]).groupby(mix.source).sum()
+    target, whole = mix.groupby("source").target.first(), mix["size"].groupby(mix.source).sum()
+    assert target.round(3).to_dict() == {k: round(v, 3) for k, v in plain_targets(whole.to_dict(), {"a": 1, "b": 9, "c": 1}).items()}
+    assert abs(taken["a"] - target["a"]) <= 0.05 * target["a"] and abs(taken["b"] - target["b"]) <= 100
+    assert mix.copies.between(0, 3).all() and abs(taken["c"] - target["c"]) <= 350
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, scratch, tiny_dir):
+    """Columns made up for the test, named like those that operators add."""
+    import corpus_pipeline
+
+    names = ["score", "n_words", "has_letter", "_row", "row", "doc", "matches", "ambiguous", "lang_pred"]
+    base = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
+    frame = base.withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    frame.write.parquet(f"{scratch}/documents.parquet")
+    spark.read.parquet(f"{tiny_dir}/benchmark.parquet").write.parquet(f"{scratch}/benchmark.parquet")
+    before = {r.doc_id: r for r in frame.collect()}
+    kept = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, kept, scratch).write.parquet(f"{scratch}/{name}")
+        kept = spark.read.parquet(f"{scratch}/{name}")
+        assert kept.columns[:len(frame.columns)] == frame.columns and kept.count() > 0
+    assert all(all(r[c] == before[r.doc_id][c] for c in names) for r in kept.collect())
