@@ -67,6 +67,13 @@ def measures_per_customer(facts: DataFrame, customers: DataFrame, latest: Column
         *CUSTOMER_GROUP, times["total_transactions"], total, times["success_count"], times["_rows"], "_latest")
 
 
+def measures_of_mapped(mapped: DataFrame) -> DataFrame:
+    """The columns of measures_per_customer from rows that are joined to their customers already."""
+    return mapped.groupBy(*CUSTOMER_GROUP).agg(
+        F.count("transaction_id").alias("total_transactions"), exact_sum_decimal("amount").alias("total_amount"),
+        F.count_if(F.col("status") == F.lit("SUCCESS")).alias("success_count"), F.count(F.lit(1)).alias("_rows"), latest_struct())
+
+
 def customer_report(measures: DataFrame, latest: bool = True) -> DataFrame:
     """measures_per_customer for readers: the amount as a double, the latest transaction as columns."""
     measures = measures.withColumn("total_amount", F.col("total_amount").cast("double")).drop("_rows")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paylens.operators import layout, quality, reconcile
 from paylens.plans import common
-from paylens.session import output_dir, run_dir
+from paylens.session import materialize, output_dir, run_dir
 from paylens.sources import files, messages
 from paylens.sources.schemas import CUSTOMER_SCHEMA, MESSAGE_SCHEMA, TRANSACTION_SCHEMA
 from paylens.sources.topic import publish_to_folder
@@ -54,15 +53,12 @@ def write_mapped_by_province(spark: SparkSession, data_dir: str, path: str,
     Either way a hot province is written by many tasks and no task writes a
     file for every province.
     """
-    rows = common.mapped(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if max_rows_per_file:
-            laid_out = layout.balanced_for_files(rows, [PARTITION_COLUMN], max_rows_per_file)
-        else:
-            laid_out = layout.spread_for_files(rows, [PARTITION_COLUMN], ROWS_PER_FILE)
-        files.write_parquet(laid_out, path, partition_by=[PARTITION_COLUMN], max_rows_per_file=max_rows_per_file)
-    finally:
-        rows.unpersist()
+    rows = materialize(common.mapped(spark, data_dir))
+    if max_rows_per_file:
+        laid_out = layout.balanced_for_files(rows, [PARTITION_COLUMN], max_rows_per_file)
+    else:
+        laid_out = layout.spread_for_files(rows, [PARTITION_COLUMN], ROWS_PER_FILE)
+    files.write_parquet(laid_out, path, partition_by=[PARTITION_COLUMN], max_rows_per_file=max_rows_per_file)
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
