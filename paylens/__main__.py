@@ -14,7 +14,8 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ["cleaning", "reporting", "joining", "layout", "storage", "jobs", "messages", "streams", "audits"]
+PLAN_MODULES = ["cleaning", "reporting", "joining", "layout", "storage", "jobs", "messages", "streams", "audits",
+                "history", "loading", "recovery", "customers", "sharing"]
 
 
 def _jobs() -> dict:

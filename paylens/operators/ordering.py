@@ -158,3 +158,34 @@ def number_in_place(df: DataFrame, group: str, name: str = "position") -> DataFr
         F.col(_PID).alias("_of"), F.col(group).alias("_group"), (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     here = (F.col(_PID) == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group"))
     return s.join(F.broadcast(starts), here).select(*df.columns, (F.col(_IDX) + F.col("_shift")).alias(name))
+
+
+def running_totals(df: DataFrame, groups: dict[str, list[str]], order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """Sums of values over each row and those before it, for several groupings at once.
+
+    groups maps a new struct column to its grouping, whose running sums it holds
+    under the names in values. Groupings are nested and go from coarse to fine, an
+    empty one being the whole table, and `order` keeps the rows of a finer group
+    together. Rows tied on every key come in any order.
+
+    A group of any size is spread over many tasks: each sums its own range of
+    rows, and gets what the ranges before it hold of the group it begins with.
+    """
+    coarse = next(iter(groups.values()))
+    s = _range_sorted(df.withColumn("_values", F.struct(*[value.alias(name) for name, value in values.items()])),
+                      [*([F.xxhash64(*coarse).asc()] if coarse else []), *[F.col(c).asc_nulls_first() for c in coarse], *order])
+    rows = s
+    for column, keys in groups.items():
+        earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+        parts = s.groupBy(_PID, *keys).agg(*[F.sum(f"_values.{name}").alias(name) for name in values])
+        # only the group that a range begins with has rows before it: at most one row per range
+        carried = parts.select(F.col(_PID).alias("_of"), F.struct(F.lit(0), *keys).alias("_group"), F.struct(
+            *[F.sum(name).over(earlier).alias(name) for name in values]).alias("_carried"), F.count("*").over(earlier).alias("_parts"))
+        carried = carried.where("_parts > 0").drop("_parts")
+        here = Window.partitionBy(_PID, *keys).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, 0)
+        local = rows.withColumns({f"_{name}": F.sum(f"_values.{name}").over(here) for name in values})
+        same = (F.col(_PID) == F.col("_of")) & F.struct(F.lit(0), *keys).eqNullSafe(F.col("_group"))
+        rows = local.join(F.broadcast(carried), same, "left").withColumn(column, F.struct(*[
+            (F.col(f"_{name}") + F.coalesce(F.col(f"_carried.{name}"), F.lit(0))).alias(name) for name in values])).drop(
+            "_of", "_group", "_carried", *[f"_{name}" for name in values])
+    return rows.select(*df.columns, *groups)

@@ -229,3 +229,18 @@ def publish_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         _drain(query)
     valid, rejected = (spark.read.parquet(f"{base}/{name}") for name in outputs)
     return valid.withColumn("error_reason", F.lit(None).cast("string")).unionByName(rejected)
+
+
+def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid events of a topic that was read again from its start after the checkpoint was lost.
+
+    The first portion of the topic fills the table. With a new checkpoint the
+    stream meets it again, together with the second, and stores nothing twice.
+    """
+    base = run_dir(spark, "stream-replay")
+    for run, since, until in (("first", None, MID_YEAR), ("replay", MID_YEAR, None)):
+        land_arrivals(spark, data_dir, f"{base}/landing", since, until)
+        events = jobs.valid_events(decode_messages(landed_stream(spark, f"{base}/landing")))
+        _drain(jobs.start_stream(events, sink="batches", checkpoint=f"{base}/checkpoints/{run}",
+                                 batch_writer=jobs.once_writer(f"{base}/valid_events", run)))
+    return spark.read.parquet(f"{base}/valid_events").select(*events.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from paylens.functions.money import is_finite
 from paylens.sources.files import TIMESTAMP_TEXT
@@ -56,7 +56,7 @@ def publish(messages: DataFrame, brokers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
 
 
-def _json_object(value: str, schema: StructType) -> Column:
+def _json_object(value: str, schema: DataType) -> Column:
     """The fields of a message body that is one JSON object and nothing else; null for any other."""
     # Read as the one element of an array: text after the object, or a second object, then breaks the
     # array instead of being passed over.
@@ -73,6 +73,32 @@ def amount_sent_as_text(value: str = "value") -> Column:
     return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text).cast("double")
 
 
+def field_types(value: str = "value", schema: StructType = EVENT_JSON_SCHEMA) -> Column:
+    """The fields of a message body as an array of (field, type, lost); null if it is no JSON object.
+
+    type is the JSON type, or absent for a field of the schema that is not there.
+    lost tells whether decode_messages has to drop the value: that of a field it
+    does not know, of another type than it expects, or a time it cannot read.
+    """
+    body = _json_object(value, MapType(StringType(), VariantType()))
+    known = {field.name: "string" if isinstance(field.dataType, StringType) else "number" for field in schema.fields}
+    expected = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+
+    def described(name: Column) -> Column:
+        held = body[name]
+        stored = F.coalesce(F.schema_of_variant(held), F.lit("VOID"))
+        kind = (F.when(stored == "VOID", "null").when(stored == "STRING", "string").when(stored == "BOOLEAN", "boolean")
+                .when(stored.startswith("OBJECT"), "object").when(stored.startswith("ARRAY"), "array").otherwise("number"))
+        unread = name.isin("transaction_time", "updated_at") & parse_event_time(F.try_variant_get(held, "$", "string")).isNull()
+        return F.struct(name.alias("field"), kind.alias("type"), (
+            expected[name].isNull() | ((kind != "null") & ((kind != expected[name]) | unread))).alias("lost"))
+
+    names = F.array_distinct(F.map_keys(body))
+    absent = F.transform(F.array_except(F.array(*map(F.lit, known)), names), lambda name: F.struct(
+        name.alias("field"), F.lit("absent").alias("type"), F.lit(False).alias("lost")))
+    return F.concat(F.transform(names, described), absent)
+
+
 def decode_messages(df: DataFrame, schema: StructType = EVENT_JSON_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed transaction fields, the key as text, and broker lineage.
 

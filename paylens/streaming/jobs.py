@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paylens.functions.rules import error_reason, transaction_rules
 from paylens.operators.aggregates import status_totals
@@ -20,6 +21,9 @@ from paylens.operators.quality import rejected_rows, tag_errors, valid_rows
 from paylens.sources.messages import amount_sent_as_text, decode_messages
 from paylens.sources.schemas import LINEAGE_COLUMNS, MESSAGE_SCHEMA, TRANSACTION_COLUMNS
 
+#: The folders that a table filled batch by batch is kept in, for each start with a new checkpoint.
+RUN_FOLDERS = [StructField("run", StringType()), StructField("batch_id", LongType())]
+
 
 def valid_events(decoded: DataFrame) -> DataFrame:
     """Valid messages: the seven transaction fields and the four lineage columns."""
@@ -50,9 +54,9 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def _started_before(df: DataFrame, checkpoint: str) -> bool:
-    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(checkpoint, "commits")
-    return path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).exists(path)
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def start_stream(df: DataFrame, sink: str, checkpoint: str, path: str | None = None,
@@ -71,7 +75,7 @@ def start_stream(df: DataFrame, sink: str, checkpoint: str, path: str | None = N
     start; it means nothing once the checkpoint exists. It is for landed files (a
     Kafka stream has its own option) and for streams without an aggregate.
     """
-    if starting == "latest" and not _started_before(df, checkpoint):
+    if starting == "latest" and not _exists(df.sparkSession, f"{checkpoint}/commits"):
         # a first batch that counts everything present as read and gives the sink no row
         start_stream(df.where(F.lit(False)), sink, checkpoint, path, mode, num_rows=num_rows, batch_writer=batch_writer).awaitTermination()
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -100,6 +104,26 @@ def history_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def once_writer(table: str, run: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch writer that adds messages to a table unless it holds their position in the topic already.
+
+    It makes a stream repeatable from the start under a new checkpoint. Each start
+    with a new checkpoint needs a `run` of its own: a batch replaces only its own
+    folder, and is compared with all others. Only the stored positions between a
+    batch's first and last are read for that.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        position = ["kafka_topic", "kafka_partition", "kafka_offset"]
+        new = batch.dropDuplicates(position)
+        if _exists(batch.sparkSession, table):
+            first, last = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+            stored = batch.sparkSession.read.schema(StructType([*batch.schema.fields, *RUN_FOLDERS])).parquet(table)
+            others = stored.where((F.col("run") != run) | (F.col("batch_id") != batch_id))
+            new = new.join(others.where(F.col("kafka_offset").between(first, last)).select(*position), position, "left_anti")
+        new.select(*batch.columns).write.mode("overwrite").parquet(f"{table}/run={run}/batch_id={batch_id}")
+    return write
+
+
 def recovery_writer(valid: str, remaining: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer that judges dead letters again, with an amount sent as text taken for its number.
 
