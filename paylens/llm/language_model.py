@@ -14,8 +14,8 @@ which is known only afterwards; so the tables keep counts apart by occurrences
 up to five, and a few global constants complete every score at the end.
 
 Defined results: null texts are empty and consist of their end alone; rows that
-share an id count as parts of one document; without training rows every word is
-unknown and has probability one.
+share an id count as parts of one document, but each row without an id is one of
+its own; without training rows every word is unknown and has probability one.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ BLOCK_TOKENS = 1_500_000
 OUT_ROWS = 50_000
 BUCKET_CHARS = 6_000_000
 START, END = 1, 2
+WITHOUT_ID = -(1 << 63)  # rows without an id are numbered from here; ids are assumed to lie above half of it
 HASH_BITS = np.uint64((1 << 48) - 1)
 
 TOKEN = ("word", "history", "doc", "train")
@@ -181,9 +182,11 @@ def model_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: s
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score), learned from the rows where `train` holds.
 
     `score` is the log10 probability of the text under the model, `base_score`
-    that under single words with a tenth added to each count.
+    that under single words with a tenth added to each count. Rows for which
+    `train` is null are not learned from.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), train.alias("train"))
+    number = F.coalesce(F.col(doc_id).cast("long"), F.monotonically_increasing_id() + F.lit(WITHOUT_ID))
+    docs = docs.select(number.alias("id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = math.ceil(chars / BUCKET_CHARS) or 1
 
@@ -200,7 +203,7 @@ def model_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: s
 
     kinds = {name: {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}[kind]
              for name, kind in (part.split() for part in PARTS.split(", "))}
-    parts = stored(token_blocks(docs.where("id IS NOT NULL"), buckets).groupBy("bucket").applyInArrow(counted, PARTS),
+    parts = stored(token_blocks(docs, buckets).groupBy("bucket").applyInArrow(counted, PARTS),
                    "language-model")
     histories = parts.where("kind = 'history'").groupBy("id").agg(
         *[F.sum(c).alias(c) for c in ("often_pairs", "often_singles", *PAIRS, *SINGLES)])
@@ -208,7 +211,8 @@ def model_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: s
     often = parts.where("kind = 'history'").agg(*[F.sum(c) for c in PAIRS]).first()
     sums = [x or 0 for x in word_row]
     found = Constants(sums[0], sums[1], good_turing([x or 0 for x in often]), good_turing(sums[2:]))
-    return _completed(parts, histories, found).withColumnRenamed("id", "doc_id")
+    scores = _completed(parts, histories, found)
+    return scores.select(F.when(F.col("id") >= WITHOUT_ID // 2, F.col("id")).alias("doc_id"), *scores.columns[1:])
 
 
 def _completed(parts: DataFrame, histories: DataFrame, found: Constants) -> DataFrame:

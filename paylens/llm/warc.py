@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from paylens.llm.tables import stored
 
 LEVEL = 3
+#: The profile of revisit records whose payload has the same digest, as the WARC 1.1 standard names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 20
 BREAK = b"\r\n"
 GZIP = 31  # zlib's window setting for gzip framing
@@ -144,7 +146,7 @@ def normalise_archives(archives: DataFrame, source: str, target: str) -> DataFra
                         size = fields.pop("Content-Length")
                         if number in refers:
                             fields |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{refers[number]}>",
-                                       "X-Payload-Length": size}
+                                       "WARC-Profile": SAME_PAYLOAD, "X-Payload-Length": size}
                             payload = b""
                         packer = zlib.compressobj(LEVEL, wbits=GZIP)
                         member = packer.compress(record_bytes(fields, payload)) + packer.flush()

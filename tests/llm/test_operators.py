@@ -108,6 +108,12 @@ def test_probabilities_equal_katz_backoff(spark):
         assert math.isclose(scores[i], sum(math.log10(after(h, w)) for h, w in zip(["<s>", *t], t)))
 
 
+def test_every_text_without_an_id_has_its_own_probability(spark):
+    rows = spark.createDataFrame([(1, "a b a"), (None, "a b"), (None, "b"), (None, None)], "doc_id long, text string")
+    scored = model_scores(rows, F.col("doc_id") > 0).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.train_tokens) for r in scored) == [(0, 1, 4), (0, 2, 4), (0, 3, 4), (1, 4, 4)]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "same"), (2, None, "same"), (3, "u\r\nx", None), (4, "v", "\r\n\r\nWARC/1.1\r\n"),
                                    (5, "w", "é" * 70_000)], "page_id long, url string, html string")
