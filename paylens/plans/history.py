@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -68,16 +68,16 @@ def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful transactions that charge a customer the same amount as one at most 24 hours before.
 
     Each is compared with its predecessor among the customer's charges of that
-    amount, so a customer with many transactions is spread over their amounts.
+    amount, however many these are: they are spread over several tasks.
     """
     charges = common.latest_transactions(spark, data_dir).where(
-        (F.col("status") == "SUCCESS") & F.col("transaction_id").isNotNull() & F.col("transaction_time").isNotNull())
-    series = Window.partitionBy("customer_id", "amount").orderBy("transaction_time", "transaction_id")
-    return charges.select(
-        "transaction_id", "customer_id", "amount", "transaction_time",
-        F.lag("transaction_id").over(series).alias("previous_transaction_id"),
-        F.lag("transaction_time").over(series).alias("previous_time"),
-    ).where(F.col("transaction_time") <= F.col("previous_time") + F.expr(f"INTERVAL {DOUBLE_CHARGE_HOURS} HOURS"))
+        (F.col("status") == "SUCCESS") & F.col("transaction_id").isNotNull() & F.col("transaction_time").isNotNull()
+    ).select("transaction_id", "customer_id", "amount", "transaction_time", F.struct("customer_id", "amount").alias("series"))
+    # numbered from the latest charge back, so the row that follows is the one before it in time
+    paired = number_rows(charges, "series", [F.col("transaction_time").desc(), F.col("transaction_id").desc()],
+                         following={"transaction_id": "previous_transaction_id", "transaction_time": "previous_time"})
+    return paired.drop("series", "rn").where(
+        F.col("transaction_time") <= F.col("previous_time") + F.expr(f"INTERVAL {DOUBLE_CHARGE_HOURS} HOURS"))
 
 
 @F.pandas_udf(StringType())
