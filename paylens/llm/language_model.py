@@ -139,12 +139,13 @@ def _by_class(count: np.ndarray, weight: np.ndarray, group: np.ndarray, groups:
 def count_bucket(word: np.ndarray, history: np.ndarray, doc: np.ndarray, train: np.ndarray) -> Iterator[pd.DataFrame]:
     """The tables of one bucket, which has all occurrences of its words."""
     order = np.lexsort((history, word))
-    word, history, doc, train = word[order], history[order], doc[order], train[order].astype(np.int64)
+    word, history, doc, train = word[order], history[order], doc[order], train[order]
+    del order  # a frequent word makes these columns long, so none stays longer than needed
     first_word, first_pair = _runs(word), _runs(word, history)
-    word_of_token = np.repeat(np.arange(len(first_word)), np.diff(np.append(first_word, len(word))))
-    pair_of_token = np.repeat(np.arange(len(first_pair)), np.diff(np.append(first_pair, len(word))))
-    word_count, pair_count = np.add.reduceat(train, first_word), np.add.reduceat(train, first_pair)
-    single, pair = word_count[word_of_token], pair_count[pair_of_token]
+    word_count, pair_count = (np.add.reduceat(train, first, dtype=np.int64) for first in (first_word, first_pair))
+    single, pair = (np.repeat(count, np.diff(np.append(first, len(word))))
+                    for count, first in ((word_count, first_word), (pair_count, first_pair)))
+    del train
     ones = np.ones(len(word))
 
     docs, at = np.unique(doc, return_inverse=True)
@@ -154,6 +155,7 @@ def count_bucket(word: np.ndarray, history: np.ndarray, doc: np.ndarray, train:
                        | {"log_pairs": total(np.log10(np.maximum(pair, 1))), "log_base": total(np.log10(single + 0.1)),
                           "log_words": total(np.where(word != END, np.log10(np.maximum(single, 1)), 0.0))})
 
+    del at, ones, total
     seen = pair_count > 0
     histories, at = np.unique(history[first_pair][seen], return_inverse=True)
     counts, singles = pair_count[seen], single[first_pair][seen]
@@ -196,6 +198,7 @@ def model_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: s
         columns = [np.concatenate(c) for c in zip(*parts)]
         del parts
         tables = (t.iloc[i:i + OUT_ROWS] for t in count_bucket(*columns) for i in range(0, len(t), OUT_ROWS))
+        del columns
         for table in tables:
             yield pa.RecordBatch.from_arrays([
                 pa.array(table[c], kind) if c in table else pa.nulls(len(table), kind) for c, kind in kinds.items()],
