@@ -84,7 +84,7 @@ def start_stream(df: DataFrame, sink: str, checkpoint: str, path: str | None = N
     if sink == "parquet":
         writer = writer.format("parquet").option("path", path)
     elif sink == "console":
-        writer = writer.format("console").option("truncate", "false").option("numRows", num_rows)
+        writer = writer.foreachBatch(console_writer(num_rows))
     elif sink == "batches":
         writer = writer.foreachBatch(batch_writer)
     else:
@@ -92,6 +92,19 @@ def start_stream(df: DataFrame, sink: str, checkpoint: str, path: str | None = N
     return _trigger(writer, trigger).start()
 
 
+def console_writer(num_rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch writer that prints each micro-batch's first rows, untruncated.
+
+    Spark's own console sink brings the whole batch to the driver. Here every row
+    is computed too, as running totals need, but each task keeps only its first ones.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = batch.withColumn("_at", F.monotonically_increasing_id()).orderBy("_at").limit(num_rows + 1).drop("_at")
+        print(f"Batch: {batch_id}")
+        first.show(num_rows, truncate=False)
+    return write
+
+
 def history_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer storing each micro-batch under batch_id=<id>.
 

@@ -126,6 +126,22 @@ def test_console_sink_runs_to_the_end(spark, scratch):
     drain(jobs.start_stream(valid, sink="console", checkpoint=f"{scratch}/ck/console", num_rows=20))
 
 
+def test_console_shows_the_first_rows_of_each_batch(spark, scratch, capsys):
+    rows = [(f"T{i}", event(f"T{i}", "C1", 1.0, f"S{i % 40}"), 0, i, "2025-02-01 10:00:00") for i in range(200)]
+    for batch_id in range(2):  # the second batch arrives after a stop
+        messages(spark, rows).repartition(4).write.mode("append").parquet(f"{scratch}/landing")
+        landed = landed_stream(spark, f"{scratch}/landing")
+        for name, rows_shown, mode in (("events", jobs.valid_events(decode_messages(landed)), "append"),
+                                       ("totals", jobs.running_status_totals(landed), "update")):
+            drain(jobs.start_stream(rows_shown, sink="console", mode=mode, checkpoint=f"{scratch}/ck/{name}", num_rows=20))
+            shown = capsys.readouterr().out
+            assert f"Batch: {batch_id}" in shown and "only showing top 20 rows" in shown
+            cells = [[c.strip() for c in line.split("|")[1:-1]] for line in shown.splitlines() if line.startswith("|")][1:]
+            assert len(cells) == 20
+            if name == "totals":  # groups that were not shown before must have been kept as well
+                assert {c[1] for c in cells} == {str(5 * (batch_id + 1))}
+
+
 def test_empty_input_gives_empty_outputs_with_schemas(spark):
     decoded = decode_messages(messages(spark, []))
     assert jobs.valid_events(decoded).count() == 0
