@@ -1,26 +1,26 @@
 """Running totals that count each transaction once, with its newest version, however late it arrives.
 
-The stream keeps one small state per transaction: the version that counts now.
-A newer one gives two changes, the old figures taken out and the new ones put in;
-a re-sent or older message gives none. Every micro-batch applies its changes to
-the totals that the batch before it stored, so a batch repeated after a failure
-gives the same totals again. There is no watermark: no event is too late.
+Every micro-batch stores the newest version that it brought of each transaction and
+compares it with those of the batches before. A newer one gives two changes, the old
+figures taken out and the new ones put in; a re-sent or older message gives none.
+The changes are applied to the totals that the batch before stored, so a batch
+repeated after a failure gives the same totals again. There is no watermark: no event
+is too late. Each batch reads the versions stored so far, so few large batches cost
+less than many small ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from paylens.functions.hashing import row_salt
 from paylens.functions.money import money
 from paylens.operators.joins import DEFAULT_BROADCAST_LIMIT, measured_bytes, replicate
-from paylens.session import scoped_conf
+from paylens.operators.versions import keep_latest
 from paylens.streaming.jobs import start_stream, valid_events
 
 # Orders the versions of a transaction: its update, then the broker's time, partition and offset.
@@ -28,12 +28,9 @@ VERSION = ["updated_us", "arrived_us", "kafka_partition", "kafka_offset"]
 FACTS = ["transaction_id", "customer_id", "amount", "status", "order_date", "province", "known"]
 FACT_TYPES = "transaction_id string, customer_id string, amount double, status string, order_date string, province string, known boolean"
 CHANGE_TYPES = f"{FACT_TYPES}, change int"
-STATE_TYPES = f"updated_us long, arrived_us long, kafka_partition long, kafka_offset long, {FACT_TYPES}"
-Change = Row(*FACTS, "change")
+VERSION_TYPES = f"updated_us long, arrived_us long, kafka_partition long, kafka_offset long, {FACT_TYPES}"
 SALTS = 16
-# Keeps state on disk, so that it is not bounded by the executors' memory.
-STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
-               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+FEW_BYTES = 10 << 20  # of transaction ids in a batch, up to which they are sent to the stored versions
 GROUP = ["order_date", "province"]
 TOTALS = ["n_tx", "amount", "success_count"]
 
@@ -54,48 +51,41 @@ def with_province(events: DataFrame, customers: DataFrame, broadcast_limit: int
     return joined.withColumn("known", F.coalesce("known", F.lit(False)))
 
 
-def newest_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each transaction's newest row per piece of a task's input, so that a frequent id moves few rows."""
-    for frame in frames:
-        yield frame.sort_values(VERSION).drop_duplicates("transaction_id", keep="last")
-
-
-class Revisions(StatefulProcessor):
-    """Gives the changes that a transaction's new rows make to what counts of it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", STATE_TYPES)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timers: TimerValues) -> Iterator[Row]:
-        newest, counted = max((tuple(row) for row in rows), key=lambda row: row[:4]), self.current.get()
-        if counted is not None and tuple(counted[:4]) >= newest[:4]:
-            return
-        self.current.update(newest)
-        if counted is None or tuple(counted[4:]) != newest[4:]:
-            if counted is not None:
-                yield Change(*counted[4:], -1)
-            yield Change(*newest[4:], 1)
-
-    def close(self) -> None:
-        pass
-
-
-def counted_changes(decoded: DataFrame, customers: DataFrame) -> DataFrame:
-    """The stream of changes (FACTS, change): 1 for a version that now counts, -1 for one that no longer does."""
+def versions(decoded: DataFrame, customers: DataFrame) -> DataFrame:
+    """The valid events of a stream with what orders them and what counts of them (VERSION, FACTS)."""
     least = F.lit(-(1 << 63))  # a version without an update time is older than any other
-    events = with_province(valid_events(decoded), customers).select(
+    return with_province(valid_events(decoded), customers).select(
         F.coalesce(F.unix_micros("updated_at"), least).alias("updated_us"), F.unix_micros("kafka_timestamp").alias("arrived_us"),
         F.col("kafka_partition").cast("long").alias("kafka_partition"), "kafka_offset", *FACTS)
-    return (events.mapInPandas(newest_of_each, STATE_TYPES).groupBy("transaction_id")
-            .transformWithState(Revisions(), CHANGE_TYPES, "Update", "None"))
+
+
+def counted_changes(stored: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch changes (FACTS, change): 1 for a version that now counts, -1 for one that no longer does.
+
+    stored holds the versions of this batch and of those before it, with their batch_id.
+    """
+    arrived, earlier = stored.where(F.col("batch_id") == batch_id), stored.where(F.col("batch_id") < batch_id)
+    touched = arrived.select(F.col("transaction_id").alias("touched"))
+    if batch_id and measured_bytes(touched) <= FEW_BYTES:
+        earlier = earlier.join(F.broadcast(touched), F.col("transaction_id").eqNullSafe(F.col("touched")), "left_semi")
+    # of equal versions, the one that was there first counts
+    version = F.struct(F.struct(*VERSION, -F.col("batch_id")).alias("place"), F.struct(*FACTS).alias("facts"))
+    is_new = F.col("batch_id") == batch_id
+    newest = arrived.unionByName(earlier).groupBy(F.xxhash64("transaction_id"), "transaction_id").agg(
+        F.max(F.when(is_new, version)).alias("new"), F.max(F.when(~is_new, version)).alias("old"))
+    revised = newest.where("new IS NOT NULL AND (old IS NULL OR new.place > old.place) AND NOT new.facts <=> old.facts")
+    both = F.array(*[F.struct(F.col(f"{side}.facts").alias("facts"), F.lit(change).alias("change")) for side, change in (("old", -1), ("new", 1))])
+    return revised.select(F.inline(both)).where("facts IS NOT NULL").select("facts.*", "change")
 
 
 def totals_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer of changes: totals after each batch, and changes among transactions of unknown customers."""
+    """A foreachBatch writer of versions: totals after each batch, and changes among transactions of unknown customers."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, here = batch.sparkSession, f"batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(f"{folder}/changes/{here}")
+        keep_latest(batch, "transaction_id", VERSION).write.mode("overwrite").parquet(f"{folder}/versions/{here}")
+        stored = spark.read.schema(f"{VERSION_TYPES}, batch_id long").parquet(f"{folder}/versions")
+        counted_changes(stored, batch_id).write.mode("overwrite").parquet(f"{folder}/changes/{here}")
         changes = spark.read.schema(CHANGE_TYPES).parquet(f"{folder}/changes/{here}")
         changes.where("NOT known").write.mode("overwrite").parquet(f"{folder}/unknown_customers/{here}")
         parts = changes.where("known").select(
@@ -117,9 +107,8 @@ def keep_province_totals(decoded: DataFrame, customers: DataFrame, folder: str,
     should be a stored table. A version counts for its customer's province at
     the time that it arrived.
     """
-    with scoped_conf(decoded.sparkSession, STATE_STORE):
-        return start_stream(counted_changes(decoded, customers), sink="batches", mode="update", checkpoint=checkpoint,
-                            trigger=trigger, batch_writer=totals_writer(folder))
+    return start_stream(versions(decoded, customers), sink="batches", checkpoint=checkpoint, trigger=trigger,
+                        batch_writer=totals_writer(folder))
 
 
 def province_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Running totals that count each transaction once, over made-up messages."""
 
 import json
+import re
+
+import pytest
 
 from paylens.sources.messages import decode_messages
 from paylens.streaming import revisions
 from paylens.streaming.sources import landed_stream
+from tests.plans import plan_text
 from tests.rows import messages
 
 
@@ -48,3 +52,22 @@ def test_customers_too_many_to_broadcast_give_the_same_provinces(spark):
     both = [sorted(map(repr, revisions.with_province(events, customers, limit).select("transaction_id", "province", "known").collect()))
             for limit in (1 << 20, 1)]
     assert both[0] == both[1] and len(both[0]) == 60
+
+
+@pytest.mark.parametrize("few_bytes", [-1, 1 << 20])
+def test_changes_of_a_batch_come_from_its_newer_versions_without_python_steps(spark, monkeypatch, few_bytes):
+    def version(tid, updated, amount, batch_id):
+        return updated, 1, 0, 1, tid, "C1", amount, "SUCCESS", "2025-02-01", "Huế", True, batch_id
+
+    monkeypatch.setattr(revisions, "FEW_BYTES", few_bytes)
+    stored = spark.createDataFrame([
+        version("T1", 1, 1.0, 0), version("T1", 3, 3.0, 1), version("T1", 4, 4.0, 2),  # newer
+        version("T2", 5, 5.0, 0), version("T2", 4, 4.0, 2),  # late
+        version("T3", 1, 1.0, 1), version("T3", 1, 9.0, 2),  # the same message again, with other facts
+        version("T4", 1, 1.0, 1), version("T4", 2, 1.0, 2),  # newer, with the same facts
+        version(None, 1, 1.0, 0), version(None, 2, 2.0, 2), version("T5", 1, 7.0, 2), version("T6", 1, 1.0, 1),
+    ], f"{revisions.VERSION_TYPES}, batch_id long")
+    changes = revisions.counted_changes(stored, 2)
+    assert {(r.transaction_id, r.amount, r.change) for r in changes.collect()} == {
+        ("T1", 3.0, -1), ("T1", 4.0, 1), (None, 1.0, -1), (None, 2.0, 1), ("T5", 7.0, 1)}
+    assert not re.search("InPandas|InArrow|TransformWithState", plan_text(changes))
